@@ -85,13 +85,13 @@ def unseen_messages(spark: SparkSession, root: str) -> DataFrame:
     return ML.first_arrivals(_raw(spark, root)).join(log, "message_id", "left_anti").select("message_id", "source")
 
 
-def new_log_rows(messages: DataFrame, log: DataFrame, batch_time, batch_id: int) -> DataFrame:
-    """Audit-log rows for decodable first arrivals whose key is not yet logged.
+def new_log_rows(messages: DataFrame, log: DataFrame | None, batch_time, batch_id: int) -> DataFrame:
+    """Audit-log rows for decodable first arrivals whose key is not in ``log``.
 
     ``messages`` are first arrivals with content; ``batch_time`` is a timestamp
     column or literal.
     """
-    fresh = messages.join(log.select("message_id"), "message_id", "left_anti")
+    fresh = messages if log is None else messages.join(log.select("message_id"), "message_id", "left_anti")
     decoded = ML.decoded_messages(fresh.select("message_id", "source", "content"))
     return decoded.where(F.col("error").isNull()).select(
         "message_id",

@@ -35,25 +35,36 @@ def _quote_regex(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
 
 
-def read_catalog_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """One row per data line of every CSV file under ``root`` (recursively).
+def raw_catalog_records(spark: SparkSession, root: str, glob: str = "*.csv", stream: bool = False,
+                        files_per_trigger: int = 1) -> DataFrame:
+    """CSV records of every file under ``root`` as positional text cells, with ``_path``.
 
-    Columns: file_name (path relative to ``root``), line_no (the header is line 1)
-    and the text cells name, part_number, supplier_id, category, origin, price.
-    Empty cells read as ''; origin is NULL for files without that column.
+    With ``stream`` the folder is read as a file stream, ``files_per_trigger``
+    files per micro-batch; whole files always land in one micro-batch.
     """
-    raw = (
-        spark.read.schema(RAW_SCHEMA)
+    reader = spark.readStream if stream else spark.read
+    reader = (
+        reader.schema(RAW_SCHEMA)
         .option("header", "false")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("_path"))
-        .withColumn("_seq", F.monotonically_increasing_id())
     )
+    if stream:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.csv(root).select("*", F.col("_metadata.file_path").alias("_path"))
+
+
+def catalog_cells(raw: DataFrame, root: str) -> DataFrame:
+    """Data lines of ``raw_catalog_records`` output with cells picked by header name.
+
+    Columns: file_name (path relative to ``root``), line_no (the header is line 1)
+    and the text cells name, part_number, supplier_id, category, origin, price.
+    Empty cells read as ''; origin is NULL for files without that column.
+    """
+    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
     cells = F.array(*[F.col(f"c{i}") for i in range(MAX_CELLS)])
     # Line breaks inside a record's cells push the following records down.
     breaks = F.aggregate(
@@ -73,7 +84,7 @@ def read_catalog_files(spark: SparkSession, root: str, glob: str = "*.csv") -> D
 
     def cell(name: str):
         pos = F.array_position("header", name).cast("int")
-        value = F.when(pos > 0, F.element_at("cells", pos))
+        value = F.when(pos > 0, F.try_element_at("cells", pos))
         if name in OPTIONAL_COLUMNS:
             return F.when(pos > 0, F.coalesce(value, F.lit(""))).alias(name)
         return F.coalesce(value, F.lit("")).alias(name)
@@ -83,3 +94,9 @@ def read_catalog_files(spark: SparkSession, root: str, glob: str = "*.csv") -> D
         (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias("line_no"),
         *[cell(c) for c in CATALOG_COLUMNS],
     )
+
+
+def read_catalog_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """One row per data line of every CSV file under ``root`` (recursively); see
+    ``catalog_cells`` for the columns."""
+    return catalog_cells(raw_catalog_records(spark, root, glob), root)
