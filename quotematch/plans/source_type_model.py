@@ -47,7 +47,9 @@ def message_features(view: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     subject = F.coalesce(F.col("subject"), F.lit(""))
     names = F.transform(F.coalesce(F.col("attachments"), F.array()), lambda a: F.lower(a["filename"]))
-    flag = lambda c: c.cast("double")
+    def flag(c: Column) -> Column:
+        return c.cast("double")
+
     return view.select(
         "message_id",
         flag(subject.rlike(r"^RFQ [0-9]+ -")).alias("rfq_subject"),
