@@ -6,12 +6,12 @@ from the right (part number, name, quantity).  A valid line named
 ``services delivery region`` or ``selected region for services delivery`` (any
 case) that follows an item is a marker: its part-number field becomes that
 item's delivery region, the last marker winning.  Everything here is Spark
-expressions; the per-file line walk is a window over each file's lines.
+expressions; the per-file line walk is a fold over the file's lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotematch.functions.text import py_strip, split_lines
@@ -41,37 +41,50 @@ def chosen_item_file(attachments: Column) -> Column:
     return F.try_element_at(usable, F.lit(1))
 
 
+ITEM_TYPE = "array<struct<item_no:int,name:string,part_number:string,quantity:bigint,delivery_region:string>>"
+
+
+def items_from_text(item_text) -> Column:
+    """Line items of one item file, as an array ordered by item_no.
+
+    A fold over the file's valid lines, inside the row: an item line appends an
+    item; a marker line that follows an item sets that item's region.  No
+    shuffle, no window: each message's file is parsed where the message is.
+    """
+    text = F.col(item_text) if isinstance(item_text, str) else item_text
+    lines = split_lines(py_strip(text))
+    fields = F.transform(lines, lambda line: F.transform(F.split(line, r"\|", -1), lambda f: py_strip(f)))
+    valid = F.filter(
+        fields,
+        lambda f: (F.size(f) >= 3) & F.try_element_at(f, F.lit(-1)).rlike(QUANTITY_PATTERN)
+        & F.regexp_replace(F.try_element_at(f, F.lit(-1)), "_", "").try_cast("bigint").isNotNull(),
+    )
+    empty = F.array().cast(ITEM_TYPE)
+
+    def step(items, f):
+        part_number = F.try_element_at(f, F.lit(-3))
+        name = F.try_element_at(f, F.lit(-2))
+        quantity = F.regexp_replace(F.try_element_at(f, F.lit(-1)), "_", "").try_cast("bigint")
+        n = F.size(items)
+        marker = F.lower(name).isin(MARKER_NAMES) & (n > 0)
+        last = F.try_element_at(items, F.lit(-1))
+        with_region = F.concat(F.slice(items, F.lit(1), n - 1), F.array(last.withField("delivery_region", part_number)))
+        new_item = F.struct(
+            (n + 1).cast("int").alias("item_no"), name.alias("name"), part_number.alias("part_number"),
+            quantity.alias("quantity"), F.lit(None).cast("string").alias("delivery_region"),
+        )
+        return F.when(marker, with_region).otherwise(F.concat(items, F.array(new_item)))
+
+    return F.when(text.isNull(), empty).otherwise(F.aggregate(valid, empty, step))
+
+
 def parse_item_lines(files: DataFrame, key: str = "source") -> DataFrame:
     """Line items of item files: ``files`` has ``key`` and ``item_text`` (string).
 
     Output: key, item_no (from 1), part_number, name, quantity, delivery_region.
     """
-    lines = files.select(key, F.posexplode(split_lines(py_strip("item_text"))).alias("line_no", "line"))
-    fields = F.transform(F.split("line", r"\|", -1), lambda f: py_strip(f))
-    parsed = lines.select(key, "line_no", fields.alias("f")).where(
-        (F.size("f") >= 3) & F.try_element_at("f", F.lit(-1)).rlike(QUANTITY_PATTERN)
-    ).select(
-        key,
-        "line_no",
-        F.try_element_at("f", F.lit(-3)).alias("part_number"),
-        F.try_element_at("f", F.lit(-2)).alias("name"),
-        F.regexp_replace(F.try_element_at("f", F.lit(-1)), "_", "").try_cast("bigint").alias("quantity"),
-    ).where(F.col("quantity").isNotNull())
-    per_file = Window.partitionBy(key).orderBy("line_no")
-    marker_name = F.lower("name").isin(MARKER_NAMES)
-    walked = parsed.withColumn("_valid_no", F.row_number().over(per_file)).withColumn(
-        "_is_item", ~marker_name | (F.col("_valid_no") == 1)
-    ).withColumn(
-        "item_no",
-        F.sum(F.col("_is_item").cast("int")).over(per_file.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-    )
-    items = walked.where("_is_item").select(key, "item_no", "part_number", "name", "quantity")
-    regions = walked.where(~F.col("_is_item")).groupBy(key, "item_no").agg(
-        F.max_by("part_number", "line_no").alias("delivery_region")
-    )
-    return items.join(regions, [key, "item_no"], "left").select(
-        key, "item_no", "part_number", "name", "quantity", "delivery_region"
-    )
+    exploded = files.select(key, F.explode(items_from_text("item_text")).alias("i"))
+    return exploded.select(key, "i.item_no", "i.part_number", "i.name", "i.quantity", "i.delivery_region")
 
 
 def item_struct() -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import py_strip
 from quotematch.operators import mime
+from quotematch.session import shuffle_partitions
 
 ATTACHMENT_BANNER = "\n--- BEGIN ATTACHMENT: {name} ---\n"
 
@@ -50,8 +51,13 @@ def with_keys(raw: DataFrame) -> DataFrame:
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per source: exact duplicate rows count once."""
-    return raw.dropDuplicates(["source"])
+    """One row per source: exact duplicate rows count once.
+
+    The shuffle by source is explicit so that its partition count survives
+    adaptive coalescing: message decoding downstream is CPU-heavy Python work.
+    """
+    n = shuffle_partitions(raw.sparkSession)
+    return raw.repartition(n, "source").dropDuplicates(["source"])
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ document reader (``operators.documents``) also carry the document's text.
 from __future__ import annotations
 
 from email import message_from_bytes, policy
+from email.header import decode_header, make_header
 from email.message import Message
 
 import pyarrow as pa
@@ -51,45 +52,67 @@ DECODED_TYPE = T.StructType(
 
 
 def _header(msg: Message, name: str) -> str:
-    value = msg.get(name)
-    if value is None:
-        return ""
-    return str(value).replace("\r\n", "").replace("\n", "").strip()
+    """First ``name`` header, decoded and unfolded as ``policy.default`` does, stripped."""
+    wanted = name.lower()
+    for key, raw in msg.raw_items():
+        if key.lower() == wanted:
+            value = policy.default.header_fetch_parse(key, raw)
+            return str(value).replace("\r\n", "").replace("\n", "").strip()
+    return ""
 
 
 def _text_of(part: Message) -> str:
+    """Decoded text of a text part, as ``get_content`` gives it, with \n line ends."""
+    raw = part.get_payload(decode=True) or b""
+    charset = part.get_param("charset", "ASCII")
+    if isinstance(charset, tuple):
+        charset = charset[2] if len(charset) == 3 else "ASCII"
     try:
-        text = part.get_content()
-    except (LookupError, UnicodeError, AssertionError, KeyError):
-        raw = part.get_payload(decode=True) or b""
+        text = raw.decode(str(charset), errors="replace")
+    except LookupError:
         text = raw.decode("utf-8", errors="replace")
-    if not isinstance(text, str):
-        text = bytes(text).decode("utf-8", errors="replace")
     return text.replace("\r\n", "\n").replace("\r", "\n")
 
 
+def _filename(part: Message) -> str | None:
+    name = part.get_filename()
+    if name is None:
+        return None
+    name = str(name)
+    if "=?" in name:
+        try:
+            name = str(make_header(decode_header(name)))
+        except Exception:  # an undecodable encoded word stays as written
+            pass
+    return name
+
+
 def decode_message(content: bytes) -> dict:
-    """Decode one message into headers, error and parts (see module doc)."""
+    """Decode one message into headers, error and parts (see module doc).
+
+    The MIME tree is walked with the light ``compat32`` representation; only the
+    four reported headers go through ``policy.default``'s header parsing.
+    """
     try:
-        msg = message_from_bytes(content, policy=policy.default)
+        msg = message_from_bytes(content)
         headers = {name: _header(msg, header) for name, header in HEADER_FIELDS}
         parts = []
         for part_no, part in enumerate(msg.walk()):
             content_type = part.get_content_type()
             disposition = str(part.get("Content-Disposition", ""))
-            filename = part.get_filename()
+            filename = _filename(part)
             is_multipart = part.is_multipart()
             payload = None if is_multipart else part.get_payload(decode=True)
             is_text = content_type in ("text/plain", "text/html") and not is_multipart
             is_attached = "attachment" in disposition
             doc_text = doc_error = None
-            if filename and payload and documents.has_extractor_for(str(filename)):
-                doc_text, doc_error = documents.extract_text(str(filename), payload)
+            if filename and payload and documents.has_extractor_for(filename):
+                doc_text, doc_error = documents.extract_text(filename, payload)
             parts.append({
                 "part_no": part_no,
                 "content_type": content_type,
                 "disposition": disposition,
-                "filename": None if filename is None else str(filename),
+                "filename": filename,
                 "size": None if payload is None else len(payload),
                 "is_text": is_text,
                 "text": _text_of(part) if is_text else None,

@@ -194,14 +194,9 @@ def route_bids(spark: SparkSession, root: str) -> DataFrame:
 
 def sewp_bids_of(view: DataFrame) -> DataFrame:
     """Structured bids (message_id, due_date, items) of the 'sewp' rows of a keyed view."""
-    sewp = view.where(F.col("parser") == "sewp")
-    files = sewp.where(F.col("item_file").isNotNull()).select(
-        "message_id", F.col("item_file.payload").cast("string").alias("item_text")
-    )
-    items = B.collect_items(B.parse_item_lines(files, "message_id"), "message_id")
-    empty = F.array().cast(items.schema["items"].dataType)
-    return sewp.select("message_id", "due_date").join(items, "message_id", "left").select(
-        "message_id", "due_date", F.coalesce("items", empty).alias("items")
+    item_text = F.col("item_file.payload").cast("string")
+    return view.where(F.col("parser") == "sewp").select(
+        "message_id", "due_date", B.items_from_text(item_text).alias("items")
     )
 
 
