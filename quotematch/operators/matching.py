@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,8 +115,11 @@ def scored_pairs(
     )
     pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec")).withColumnRenamed("vid", "key")
     min_cos = params.min_cosine() if bounded else None
+    # Blocks are sized from the source tables' row counts (upper bounds of the
+    # distinct vectors on each side), which Parquet answers from file footers.
     pairs = cosine_pairs(
-        qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cos, params.block_rows
+        qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cos, params.block_rows,
+        left_rows=name_vectors.count(), right_rows=products.count(),
     ).select(F.col("lkey").alias("q_name"), F.col("rkey").alias("vid"), F.col("cosine").alias("vector_similarity"))
 
     keys_g = keys.withColumn("q_grams", trigrams("q_part_number"))
@@ -221,9 +225,10 @@ def best_scores(
     catalog.  Items without any scored candidate give no row.
     """
     bounded = scored_pairs(items, products, suppliers, name_vectors, params, bounded=True)
+    # One row per query key, read by both passes: keep it rather than rescoring.
     best1 = bounded.where(F.col("hybrid_score").isNotNull()).groupBy(*QUERY_KEY).agg(
         F.max("hybrid_score").alias("best_score")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     resolved = best1.where(F.col("best_score") >= F.lit(params.threshold))
     all_keys = query_keys(items).distinct()
     cond = [all_keys[c].eqNullSafe(resolved[c]) for c in QUERY_KEY]
@@ -265,7 +270,8 @@ def cosine_matches(
         F.col("id").alias("product_id"), vector_key("embedding").alias("vid"), "embedding"
     )
     pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec")).withColumnRenamed("vid", "key")
-    pairs = cosine_pairs(qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cosine, block_rows)
+    pairs = cosine_pairs(qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cosine, block_rows,
+                         left_rows=name_vectors.count(), right_rows=products.count())
     pairs = pairs.select(F.col("lkey").alias("name"), F.col("rkey").alias("vid"), "cosine")
     return (
         items.select(*item_keys, "name")

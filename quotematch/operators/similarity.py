@@ -34,9 +34,16 @@ from quotematch.functions.vectors import is_usable_vector
 DEFAULT_BLOCK_ROWS = 2048
 
 
-def _block_count(df: DataFrame, block_rows: int) -> int:
-    """Blocks needed for ``df``; the count also materialises ``df``'s cache."""
-    return max(1, math.ceil(df.count() / block_rows))
+def _blocks(df: DataFrame, rows: int | None, block_rows: int) -> int:
+    """Blocks of at most ``block_rows`` vectors for ``df``.
+
+    Without a known bound the side is persisted and counted, so the count's
+    work is reused by the join that follows.
+    """
+    if rows is None:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.count()
+    return max(1, math.ceil(rows / block_rows))
 
 
 def _cosine_block(min_cosine: float | None):
@@ -71,23 +78,26 @@ def cosine_pairs(
     right: DataFrame,
     min_cosine: float | None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    left_rows: int | None = None,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """All (left key, right key) pairs with cosine >= ``min_cosine``, exactly.
 
     ``left`` and ``right`` have columns ``key`` and ``vec`` (array of float or
-    double).  Keys must be unique per side and of the same type on both sides'
-    output contract: the result has ``lkey``, ``rkey`` and ``cosine`` (double).
-    Zero and NULL vectors give no pairs.  ``min_cosine=None`` keeps every pair.
+    double); keys are unique per side.  The result has ``lkey``, ``rkey`` and
+    ``cosine`` (double).  Zero and NULL vectors give no pairs.
+    ``min_cosine=None`` keeps every pair.
+
+    ``left_rows`` / ``right_rows`` are upper bounds on the sides' row counts
+    (for instance the row counts of the tables they come from) used to size
+    the blocks; a side without a bound is kept and counted.
     """
-    # Both sides are read twice (sized, then joined): keep them rather than
-    # recomputing their lineage.  Spilled partitions stay on executor disks and
-    # are rebuilt from lineage if an executor is lost.
-    left = left.where(is_usable_vector("vec")).select("key", "vec").persist(StorageLevel.MEMORY_AND_DISK)
-    right = right.where(is_usable_vector("vec")).select("key", "vec").persist(StorageLevel.MEMORY_AND_DISK)
+    left = left.where(is_usable_vector("vec")).select("key", "vec")
+    right = right.where(is_usable_vector("vec")).select("key", "vec")
     lkey_type = left.schema["key"].dataType
     rkey_type = right.schema["key"].dataType
-    nl = _block_count(left, block_rows)
-    nr = _block_count(right, block_rows)
+    nl = _blocks(left, left_rows, block_rows)
+    nr = _blocks(right, right_rows, block_rows)
     # Each left row goes to every right block and vice versa; (lb, rb) is one task.
     lrep = left.select(
         F.pmod(F.xxhash64("key"), F.lit(nl)).alias("lb"),

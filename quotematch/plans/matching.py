@@ -107,13 +107,20 @@ def write_nested_matches(df: DataFrame, path: str, fmt: str = "parquet") -> None
 
 
 def unmatched_requests(spark: SparkSession, root: str, params: M.MatchParams = M.MatchParams()) -> DataFrame:
-    """Why requests got no match: no vector, no candidates, or below the threshold."""
+    """Why requests got no match: no vector, no candidates, or below the threshold.
+
+    A request has a match exactly when its best hybrid score reaches the
+    threshold, so one best-score computation answers both which requests are
+    unmatched and how close they came.
+    """
     requests, products, suppliers, vectors = _inputs(spark, root)
-    matched = M.match_items(requests, ["request_id"], products, suppliers, vectors, params).select("request_id")
-    open_requests = requests.join(matched.distinct(), "request_id", "left_anti")
-    usable = vectors.where(is_usable_vector("embedding")).select(F.col("text").alias("name")).withColumn("has_vec", F.lit(True))
+    best = M.best_scores(requests, ["request_id"], products, suppliers, vectors, params)
+    matched = best.where(F.col("best_score") >= F.lit(params.threshold)).select("request_id")
+    open_requests = requests.join(matched, "request_id", "left_anti")
+    usable = vectors.where(is_usable_vector("embedding")).select(F.col("text").alias("name")).withColumn(
+        "has_vec", F.lit(True)
+    )
     counts = M.region_candidate_counts(open_requests, ["request_id"], products)
-    best = M.best_scores(open_requests, ["request_id"], products, suppliers, vectors, params)
     tagged = (
         open_requests.join(usable, "name", "left")
         .join(counts, "request_id", "left")
