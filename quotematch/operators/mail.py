@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import py_strip
 from quotematch.operators import mime
-from quotematch.session import shuffle_partitions
 
 ATTACHMENT_BANNER = "\n--- BEGIN ATTACHMENT: {name} ---\n"
 
@@ -53,11 +52,10 @@ def with_keys(raw: DataFrame) -> DataFrame:
 def distinct_messages(raw: DataFrame) -> DataFrame:
     """One row per source: exact duplicate rows count once.
 
-    The shuffle by source is explicit so that its partition count survives
-    adaptive coalescing: message decoding downstream is CPU-heavy Python work.
+    Duplicates are dropped map-side before the shuffle (partial aggregation),
+    so a file landed many times costs one row per map task, not one per copy.
     """
-    n = shuffle_partitions(raw.sparkSession)
-    return raw.repartition(n, "source").dropDuplicates(["source"])
+    return raw.dropDuplicates(["source"])
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Small inputs to CPU-heavy Python stages (MIME decoding) keep their tasks.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256KB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -97,18 +99,6 @@ def cut_lineage(df, eager: bool = True):
     return df.checkpoint(eager=eager)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Partitions for shuffles that feed CPU-heavy Python stages.
-
-    ``spark.sql.shuffle.partitions`` (sized for the cluster) or the default
-    parallelism, whichever is larger.  Used with an explicit ``repartition`` so
-    that adaptive execution does not merge the partitions of a small but
-    CPU-heavy input into a few tasks.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 _SHIPPED: set[int] = set()
 
 
