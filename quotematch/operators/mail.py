@@ -71,10 +71,17 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def first_arrival_messages(raw: DataFrame) -> DataFrame:
-    """First arrivals with their content: message_id, source, mailbox, arrival_ts, content."""
-    winners = first_arrivals(raw)
-    msgs = distinct_messages(raw.select("source", "content"))
-    return winners.join(msgs, "source").select("message_id", "source", "mailbox", "arrival_ts", "content")
+    """First arrivals with their content: message_id, source, mailbox, arrival_ts, content.
+
+    One scan and one partially aggregated shuffle: each map task forwards only
+    its earliest row per key (ties on arrival_ts and source are copies of one
+    file, so their content is equal).
+    """
+    keyed = with_keys(raw.select("source", "mailbox", "arrival_ts", "content"))
+    first = keyed.groupBy("message_id").agg(
+        F.min(F.struct("arrival_ts", "source", "mailbox", "content")).alias("f")
+    )
+    return first.select("message_id", "f.source", "f.mailbox", "f.arrival_ts", "f.content")
 
 
 # --- decoded parts -------------------------------------------------------------
