@@ -286,3 +286,18 @@ def approx_distinct_messages(
     return approx.join(exact, "mailbox", "left").select(
         "mailbox", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("approx_keys"), "rows"
     )
+
+
+def mailbox_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Intake backlog per mailbox: message keys that first landed there, how many
+    are already in the audit log, how many wait, and the oldest waiting arrival."""
+    firsts = ML.first_arrivals(_raw(spark, root))
+    logged = Tables(spark, root).get("mail_log", "message_id").withColumn("_logged", F.lit(True))
+    tagged = firsts.join(logged, "message_id", "left")
+    waiting = F.col("_logged").isNull()
+    return tagged.groupBy("mailbox").agg(
+        F.count("*").alias("keys"),
+        F.count(F.when(~waiting, True)).alias("logged"),
+        F.count(F.when(waiting, True)).alias("waiting"),
+        F.min(F.when(waiting, F.col("arrival_ts"))).alias("oldest_waiting"),
+    )

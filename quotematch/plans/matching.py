@@ -248,3 +248,27 @@ def approx_match_suppliers(
     return M.attach_to_items(base, ranked).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "product_id", "hybrid_score"
     )
+
+
+def region_demand_coverage(spark: SparkSession, root: str, params: M.MatchParams = M.MatchParams()) -> DataFrame:
+    """Requested delivery regions against the catalog: per region (NULL for
+    requests without one), the requests, those whose name has a vector, those
+    with at least one candidate product, those with a match, and the eligible
+    products in that region."""
+    requests, products, suppliers, vectors = _inputs(spark, root)
+    usable = vectors.where(is_usable_vector("embedding")).select(F.col("text").alias("name")).withColumn(
+        "_vec", F.lit(True))
+    counts = M.region_candidate_counts(requests, ["request_id"], products)
+    matched = M.match_items(requests, ["request_id"], products, suppliers, vectors, params).select(
+        "request_id").distinct().withColumn("_matched", F.lit(True))
+    tagged = (
+        requests.select("request_id", "name", M.effective_region("delivery_region").alias("region"))
+        .join(usable, "name", "left").join(counts, "request_id", "left").join(matched, "request_id", "left")
+    )
+    return tagged.groupBy("region").agg(
+        F.count("*").alias("requests"),
+        F.count("_vec").alias("with_vector"),
+        F.count(F.when(F.col("candidates") > 0, True)).alias("with_candidates"),
+        F.count("_matched").alias("matched"),
+        F.max("candidates").alias("eligible_products"),
+    )

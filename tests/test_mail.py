@@ -105,3 +105,28 @@ def test_keys_agree_with_python_parser(spark, sf001):
         value = str(header).strip() if header is not None else ""
         want = value if value else md5(r.content).hexdigest()
         assert got[r.source] == want, r.source
+
+
+def test_mailbox_backlog_equals_python_count(spark, sf001):
+    from email import message_from_bytes, policy
+
+    raw = spark.read.parquet(f"{sf001}/mail_raw.parquet").collect()
+    logged = {r.message_id for r in spark.read.parquet(f"{sf001}/mail_log.parquet").select("message_id").collect()}
+    first = {}
+    for r in raw:
+        header = message_from_bytes(r.content, policy=policy.default).get("Message-ID")
+        value = str(header).strip() if header is not None else ""
+        key = value if value else md5(r.content).hexdigest()
+        if key not in first or (r.arrival_ts, r.source) < (first[key].arrival_ts, first[key].source):
+            first[key] = r
+    want = {}
+    for key, r in first.items():
+        keys, done, waiting, oldest = want.get(r.mailbox, (0, 0, 0, None))
+        if key in logged:
+            done += 1
+        else:
+            waiting += 1
+            oldest = r.arrival_ts if oldest is None or r.arrival_ts < oldest else oldest
+        want[r.mailbox] = (keys + 1, done, waiting, oldest)
+    got = {r.mailbox: (r.keys, r.logged, r.waiting, r.oldest_waiting) for r in PM.mailbox_backlog(spark, sf001).collect()}
+    assert got == want

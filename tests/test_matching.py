@@ -143,3 +143,12 @@ def test_best_scores_equal_unbounded_maximum(spark, sf001):
                               .where(F.col("name").isNotNull()), per_key)
     want = {r.request_id: r.m for r in brute.collect()}
     assert best == want
+
+
+def test_region_demand_coverage_totals(spark, sf001):
+    rows = PM.region_demand_coverage(spark, sf001).collect()
+    requests = spark.read.parquet(f"{sf001}/line_requests.parquet")
+    assert sum(r.requests for r in rows) == requests.count()
+    matched = PM.match_suppliers(spark, sf001).select("request_id").distinct().count()
+    assert sum(r.matched for r in rows) == matched
+    assert all(r.matched <= r.with_candidates <= r.requests and r.matched <= r.with_vector for r in rows)
