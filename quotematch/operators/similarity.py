@@ -162,3 +162,49 @@ def trigram_pairs(left: DataFrame, right: DataFrame, min_similarity: float) -> D
         .select("ltext", "rtext", trigram_similarity_of_sets("lg", "rg").alias("similarity"))
     )
     return scored.where(F.col("similarity") >= F.lit(min_similarity))
+
+
+_HYPERPLANES: dict[tuple[int, int, int], np.ndarray] = {}
+
+
+def _hyperplanes(dims: int, count: int, seed: int) -> np.ndarray:
+    key = (dims, count, seed)
+    if key not in _HYPERPLANES:
+        _HYPERPLANES[key] = np.random.default_rng(seed).standard_normal((dims, count))
+    return _HYPERPLANES[key]
+
+
+def band_keys_udf(bands: int, rows: int, seed: int):
+    """Pandas UDF: vector -> ``bands`` band keys of ``rows`` sign bits each.
+
+    Sign random projections (SimHash): two vectors at angle t agree on a bit
+    with probability 1 - t/pi; a band key is equal when all its bits agree.
+    The hyperplanes come from ``seed`` so every task draws the same ones.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def keys(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        x = np.stack(vectors.to_numpy()).astype(np.float64)
+        bits = (x @ _hyperplanes(x.shape[1], bands * rows, seed)) > 0
+        weights = (1 << np.arange(rows, dtype=np.int64))
+        codes = (bits.reshape(len(x), bands, rows) * weights).sum(axis=2)
+        keyed = codes + (np.arange(bands, dtype=np.int64) << rows)
+        return pd.Series(list(keyed))
+
+    return keys
+
+
+def lsh_candidate_pairs(left: DataFrame, right: DataFrame, bands: int = 30, rows: int = 10,
+                        seed: int = 17) -> DataFrame:
+    """(lkey, rkey) pairs that share at least one SimHash band key.
+
+    ``left`` and ``right`` have ``key`` and ``vec``.  Near-duplicate directions
+    collide with high probability, unrelated ones rarely; the candidates are
+    an equi-join on band keys, so no side is compared with all of the other.
+    """
+    keys = band_keys_udf(bands, rows, seed)
+    lsig = left.where(is_usable_vector("vec")).select(F.col("key").alias("lkey"), F.explode(keys("vec")).alias("band"))
+    rsig = right.where(is_usable_vector("vec")).select(F.col("key").alias("rkey"), F.explode(keys("vec")).alias("band"))
+    return lsig.join(rsig, "band").select("lkey", "rkey").distinct()

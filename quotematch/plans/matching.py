@@ -8,15 +8,13 @@ catalog is ``products`` joined to ``suppliers``; item-name vectors come from
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH, Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector, vector_key
 from quotematch.operators import matching as M
-from quotematch.operators.similarity import trigram_pairs
+from quotematch.operators.similarity import lsh_candidate_pairs, trigram_pairs
 from quotematch.sources.tables import Tables
 
 REQUEST_COLUMNS = ["request_id", "name", "part_number", "quantity", "delivery_region"]
@@ -186,17 +184,18 @@ def approx_match_suppliers(
     spark: SparkSession,
     root: str,
     params: M.MatchParams = M.MatchParams(),
-    bucket_length: float = 1.2,
-    num_hash_tables: int = 8,
-    seed: int = 7,
+    bands: int = 30,
+    rows: int = 10,
+    seed: int = 17,
 ) -> DataFrame:
-    """Top-k matching with locality-sensitive hashing instead of an exact scan.
-
-    Vectors are normalised so Euclidean distance encodes cosine
-    (``d^2 = 2 - 2 cos``).  Random-projection LSH proposes name/product-vector
-    pairs that share a bucket in any hash table, limited to the distance the
-    lossless cosine bound allows; each proposed pair is then scored exactly, so
-    returned scores are exact and only recall is approximate.
+    """Top-k matching that compares a name only with products it is likely to match.
+
+    Name vectors and distinct product vectors get SimHash band keys
+    (``bands`` bands of ``rows`` sign bits); a (name, product vector) pair is a
+    candidate when any band key is equal.  Candidates are scored exactly, as in
+    ``match_suppliers``, so every returned score is exact; only recall is
+    approximate: pairs of low cosine, which rarely reach the threshold, are the
+    ones most likely to be missed.
     """
     requests, products, suppliers, vectors = _inputs(spark, root)
     keys = M.query_keys(requests).distinct()
@@ -206,31 +205,20 @@ def approx_match_suppliers(
         vector_key("embedding").alias("vid"),
     )
     pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec"))
-    norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)
-    left = norm.transform(qvec.select("q_name", array_to_vector("vec").alias("raw")))
-    right = norm.transform(pvec.select("vid", array_to_vector("vec").alias("raw")))
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-        numHashTables=num_hash_tables, seed=seed,
-    ).fit(right)
-    min_cos = params.min_cosine() or -1.0
-    max_dist = (max(0.0, 2.0 - 2.0 * min_cos)) ** 0.5 + 1e-9
-    joined = lsh.approxSimilarityJoin(left, right, max_dist, distCol="dist")
-    proposed = joined.select(F.col("datasetA.q_name").alias("q_name"), F.col("datasetB.vid").alias("vid"))
-    # Exact cosine of the proposed pairs, in double.
+    proposed = lsh_candidate_pairs(
+        qvec.select(F.col("q_name").alias("key"), "vec"), pvec.select(F.col("vid").alias("key"), "vec"),
+        bands=bands, rows=rows, seed=seed,
+    ).select(F.col("lkey").alias("q_name"), F.col("rkey").alias("vid"))
+    dot = F.aggregate(F.zip_with("qv", "pv", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
+                      lambda acc, x: acc + x)
+
+    def norm(c):
+        return F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
     exact = (
         proposed.join(qvec.select("q_name", F.col("vec").alias("qv")), "q_name")
         .join(pvec.select("vid", F.col("vec").alias("pv")), "vid")
-        .select(
-            "q_name", "vid",
-            (
-                F.aggregate(F.zip_with("qv", "pv", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, x: s + x)
-                / (
-                    F.sqrt(F.aggregate("qv", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-                    * F.sqrt(F.aggregate("pv", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-                )
-            ).alias("vector_similarity"),
-        )
+        .select("q_name", "vid", (dot / (norm(F.col("qv")) * norm(F.col("pv")))).alias("vector_similarity"))
     )
     cand = (
         keys.withColumn("q_grams", trigrams("q_part_number"))
@@ -241,7 +229,8 @@ def approx_match_suppliers(
     pn = F.when(F.col("q_part_number").isNull(), F.lit(0.0)).otherwise(trigram_similarity_of_sets("q_grams", "p_grams"))
     scored = cand.withColumn("pn_score", pn).withColumn(
         "hybrid_score",
-        F.round(F.lit(params.vector_weight) * F.col("vector_similarity") + F.lit(params.pn_weight) * F.col("pn_score"), params.decimals),
+        F.round(F.lit(params.vector_weight) * F.col("vector_similarity")
+                + F.lit(params.pn_weight) * F.col("pn_score"), params.decimals),
     )
     ranked = M.top_k(M.passing(scored, params), params)
     base = requests.select("request_id", "name", "part_number", "delivery_region").where(F.col("name").isNotNull())

@@ -126,6 +126,8 @@ def test_approximate_matching_recall(spark, sf001):
     exact = {(r.request_id, r.product_id): r.hybrid_score for r in PM.match_suppliers(spark, sf001).collect()}
     approx = PM.approx_match_suppliers(spark, sf001).collect()
     assert all(r.hybrid_score >= 0.6 for r in approx)
+    every = {(r.request_id, r.product_id): r.hybrid_score for r in PM.threshold_matches(spark, sf001).collect()}
+    assert all(abs(every[(r.request_id, r.product_id)] - r.hybrid_score) <= 1e-9 for r in approx)
     found = {(r.request_id, r.product_id) for r in approx}
     assert len(found & exact.keys()) >= 0.95 * len(exact)
     per_request = {}
