@@ -133,3 +133,34 @@ def test_prompt_replacement_is_literal(spark):
     df = spark.createDataFrame([("cost $1 \\ {{RFQ_TEXT}}",)], "t string")
     got = df.select(MB.build_prompt(df.t, "A {{RFQ_TEXT}} B {{RFQ_TEXT}}")).first()[0]
     assert got == "A cost $1 \\ {{RFQ_TEXT}} B cost $1 \\ {{RFQ_TEXT}}"
+
+
+class ScriptedClient:
+    """A made-up chat client: a chatty first answer for 'flaky', failures for 'down'."""
+
+    def chat(self, prompt: str) -> str:
+        if "down" in prompt:
+            raise RuntimeError("model unavailable")
+        if "flaky" in prompt and "attempt-2" not in prompt:
+            return "sorry, try again"
+        return '{"due_date": "2026-03-03", "items": [{"name": "Fan", "quantity": 2, "part_number": "F-1"}]}'
+
+
+def test_client_rounds(spark):
+    from pyspark.sql import functions as F
+
+    pending = spark.createDataFrame([("ok", "text ok"), ("flaky", "text flaky"), ("down", "text down")],
+                                    "message_id string, text string")
+    source = MB.client_replies(ScriptedClient)
+
+    def serve(p, attempt):
+        prompts = p.withColumn("prompt", F.concat(MB.build_prompt(F.col("text")), F.lit(f" attempt-{attempt}")))
+        return source(prompts, attempt)
+
+    def with_text(p, attempt):
+        return serve(p.join(pending, "message_id"), attempt)
+
+    out = {r.message_id: r for r in MB.extract_bids(pending.select("message_id"), with_text).collect()}
+    assert out["ok"].attempts == 1 and out["ok"].items[0].name == "Fan"
+    assert out["flaky"].attempts == 2 and out["flaky"].error is None
+    assert out["down"].error == "no reply" and out["down"].items == []

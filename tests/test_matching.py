@@ -154,3 +154,17 @@ def test_region_demand_coverage_totals(spark, sf001):
     matched = PM.match_suppliers(spark, sf001).select("request_id").distinct().count()
     assert sum(r.matched for r in rows) == matched
     assert all(r.matched <= r.with_candidates <= r.requests and r.matched <= r.with_vector for r in rows)
+
+
+def test_encoder_fills_missing_vectors_once_per_text(spark):
+    from quotematch.operators.encoding import HashingEncoder, vectors_for
+
+    # Made-up item names; only one has a stored vector.
+    texts = spark.createDataFrame([("Rack switch",), ("Rack switch",), ("Patch cable",), ("",), (None,)], "text string")
+    stored = spark.createDataFrame([("Patch cable", [1.0, 0.0, 0.0, 0.0])], "text string, embedding array<float>")
+    rows = {r.text: r for r in vectors_for(texts, stored, lambda: HashingEncoder(dims=4)).collect()}
+    assert set(rows) == {"Rack switch", "Patch cable"}
+    assert rows["Patch cable"].source == "stored" and rows["Patch cable"].embedding == [1.0, 0.0, 0.0, 0.0]
+    want = HashingEncoder(dims=4).encode(["Rack switch"])[0].tolist()
+    assert rows["Rack switch"].source == "encoder"
+    assert all(abs(a - b) < 1e-6 for a, b in zip(rows["Rack switch"].embedding, want))
