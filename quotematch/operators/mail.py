@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from quotematch.functions.text import py_strip
 from quotematch.operators import mime
 
-ATTACHMENT_BANNER = "\n--- BEGIN ATTACHMENT: {name} ---\n"
+# The line that introduces an attachment's text: prefix, file name, suffix.
+BANNER_PREFIX = "\n--- BEGIN ATTACHMENT: "
+BANNER_SUFFIX = " ---\n"
 
 
 # --- keys and arrivals --------------------------------------------------------
@@ -172,7 +174,7 @@ def consolidated_text(clean_text: Column, attachments: Column) -> Column:
     blocks = F.transform(
         attachments,
         lambda a: F.concat(
-            F.lit("\n--- BEGIN ATTACHMENT: "), a["filename"], F.lit(" ---\n"), F.coalesce(a["text"], F.lit(""))
+            F.lit(BANNER_PREFIX), a["filename"], F.lit(BANNER_SUFFIX), F.coalesce(a["text"], F.lit(""))
         ),
     )
     joined = F.array_join(F.concat(F.array(F.coalesce(clean_text, F.lit(""))), blocks), "\n\n")

@@ -9,7 +9,6 @@ read, so the append never re-reads its own output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotematch.operators import catalog as C
 from quotematch.session import cut_lineage
