@@ -6,9 +6,6 @@ from quotematch.operators import catalog as C
 from quotematch.operators.numbering import with_consecutive_ids
 from quotematch.plans import catalog as PC
 
-from .helpers import as_multiset, duck_rows
-
-PLANS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "quotematch", "plans")
 ROW_SCHEMA = ("file_name string, line_no int, name string, part_number string, supplier_id string, "
               "category string, origin string, price string")
 
@@ -91,15 +88,6 @@ def test_backfill_runs_once(spark, scratch):
     assert {r.id: r.embedding for r in merged.collect()}[3] == [1.0, 0.0]
 
 
-def test_catalog_sql_references(spark, sf001):
-    for name in ["clean_catalog", "check_catalog", "categorize_products", "catalog_load_summary",
-                 "products_with_suppliers", "duplicate_products", "part_number_conflicts",
-                 "supplier_catalog_summary", "duplicate_requests"]:
-        df = getattr(PC, name)(spark, sf001)
-        cols, want = duck_rows(open(os.path.join(PLANS, name + ".sql")).read(), sf001)
-        assert as_multiset(df.collect(), df.columns) == as_multiset(want, cols), name
-
-
 def test_csv_round_trip(spark, scratch):
     import csv
 

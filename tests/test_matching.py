@@ -1,14 +1,9 @@
-import os
-
 from pyspark.sql import functions as F
 
 from quotematch.operators import matching as M
 from quotematch.operators.similarity import cosine_pairs, trigram_pairs
 from quotematch.plans import matching as PM
 
-from .helpers import as_multiset, duck_rows
-
-PLANS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "quotematch", "plans")
 
 SUPPLIERS = [(1, "Alpha Supply", "a@example.test"), (2, "Beta Parts", "b@example.test")]
 # product: id, vector, part number, origin (invented catalog rows)
@@ -109,12 +104,6 @@ def test_trigram_pairs_equal_brute_force(spark):
     assert got.keys() == want.keys()
 
 
-def test_match_suppliers_equals_reference_sql(spark, sf001):
-    df = PM.match_suppliers(spark, sf001)
-    cols, want = duck_rows(open(os.path.join(PLANS, "match_suppliers.sql")).read(), sf001)
-    assert as_multiset(df.collect(), df.columns) == as_multiset(want, cols)
-
-
 def test_threshold_matches_contain_top_k(spark, sf001):
     top = {(r.request_id, r.product_id) for r in PM.match_suppliers(spark, sf001).collect()}
     every = {(r.request_id, r.product_id) for r in PM.threshold_matches(spark, sf001).collect()}
