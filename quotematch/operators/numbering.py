@@ -3,8 +3,9 @@
 ``row_number()`` over an un-partitioned window moves every row into one task.
 Instead the rows are range-partitioned and sorted; each row takes
 ``monotonically_increasing_id()`` (partition index in the upper bits, position
-within the partition in the lower 33 bits); the per-partition row counts (one row
-per partition, a bounded table) give each partition its starting offset.
+within the partition in the lower 33 bits), and that numbered table is
+checkpointed to the shared checkpoint folder; the per-partition row counts (one
+row per partition, a bounded table) give each partition its starting offset.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotematch.session import cut_lineage
+
 _LOW_BITS = 33
 
 
@@ -21,7 +24,10 @@ def with_consecutive_ids(df: DataFrame, order_by: list, id_col: str, start: Colu
     Rows equal in every ``order_by`` column take consecutive ids in some order.
     ``start`` may be a column (for instance a scalar subquery of a current max id).
     """
-    ordered = df.sort(*order_by).withColumn("_mono", F.monotonically_increasing_id())
+    # The positions are read twice (counts, then the join); a reliable
+    # checkpoint fixes them once, so a recomputation after executor loss
+    # cannot renumber one side only.
+    ordered = cut_lineage(df.sort(*order_by).withColumn("_mono", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftrightunsigned("_mono", _LOW_BITS)).withColumn(
         "_pos", F.col("_mono").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )
