@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector, vector_key
-from quotematch.operators.similarity import DEFAULT_BLOCK_ROWS, cosine_pairs
+from quotematch.operators.similarity import DEFAULT_BLOCK_ROWS, best_pair_scores, cosine_pairs
 
 QUERY_KEY = ["q_name", "q_part_number", "q_region"]
 
@@ -209,6 +209,12 @@ def threshold_pairs(
     )
 
 
+def gram_ids(grams) -> F.Column:
+    """Trigram set as 64-bit ids (JVM-side hashing), NULL stays NULL."""
+    g = F.col(grams) if isinstance(grams, str) else grams
+    return F.transform(g, lambda x: F.xxhash64(x))
+
+
 def best_scores(
     items: DataFrame,
     item_keys: list[str],
@@ -219,29 +225,32 @@ def best_scores(
 ) -> DataFrame:
     """Each item's highest non-NULL hybrid_score over all candidates, no threshold.
 
-    Two passes keep this from scoring every pair: the bounded pass finds the best
-    score of every item that has a match (any pair it skipped scores below the
-    threshold); only query keys without a match are scored against the whole
-    catalog.  Items without any scored candidate give no row.
+    Distinct query keys meet distinct product groups (embedding, part number,
+    origin) block by block; every block task keeps each key's best pair only
+    (``similarity.best_pair_scores``), so the pairs themselves never leave the
+    tasks.  Items without any scored candidate give no row.
     """
-    bounded = scored_pairs(items, products, suppliers, name_vectors, params, bounded=True)
-    # One row per query key, read by both passes: keep it rather than rescoring.
-    best1 = bounded.where(F.col("hybrid_score").isNotNull()).groupBy(*QUERY_KEY).agg(
-        F.max("hybrid_score").alias("best_score")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    resolved = best1.where(F.col("best_score") >= F.lit(params.threshold))
-    all_keys = query_keys(items).distinct()
-    cond = [all_keys[c].eqNullSafe(resolved[c]) for c in QUERY_KEY]
-    open_keys = all_keys.join(resolved, cond, "left_anti")
-    open_items = open_keys.select(
-        F.col("q_name").alias("name"), F.col("q_part_number").alias("part_number"),
-        F.col("q_region").alias("delivery_region"),
+    keys = query_keys(items).distinct()
+    keyed = keys.join(
+        name_vectors.select(F.col("text").alias("q_name"), F.col("embedding").alias("vec")), "q_name"
+    ).withColumn("key", F.xxhash64(*QUERY_KEY))
+    left = keyed.select("key", "vec", gram_ids(trigrams("q_part_number")).alias("grams"),
+                        F.col("q_region").alias("region"))
+    groups = (
+        eligible_products(products, suppliers)
+        .select(F.col("embedding").alias("vec"), "part_number", "origin")
+        .dropDuplicates(["vec", "part_number", "origin"])
     )
-    full = scored_pairs(open_items, products, suppliers, name_vectors, params, bounded=False)
-    best2 = full.where(F.col("hybrid_score").isNotNull()).groupBy(*QUERY_KEY).agg(
-        F.max("hybrid_score").alias("best_score")
+    right = groups.select("vec", gram_ids(trigrams("part_number")).alias("grams"), "origin")
+    per_block = best_pair_scores(
+        left, right, params.vector_weight, params.pn_weight,
+        left_rows=items.count(), right_rows=products.count(),
+        block_rows=params.block_rows,
     )
-    per_key = resolved.unionByName(best2)
+    hybrid = F.round(F.lit(params.vector_weight) * F.col("cosine") + F.lit(params.pn_weight) * F.col("pn"),
+                     params.decimals)
+    best = per_block.select("key", hybrid.alias("score")).groupBy("key").agg(F.max("score").alias("best_score"))
+    per_key = keyed.select(*QUERY_KEY, "key").join(best, "key").drop("key")
     base = items.select(*item_keys, "name", "part_number", "delivery_region").where(F.col("name").isNotNull())
     return attach_to_items(base, per_key).select(*item_keys, "best_score")
 

@@ -208,3 +208,97 @@ def lsh_candidate_pairs(left: DataFrame, right: DataFrame, bands: int = 30, rows
     lsig = left.where(is_usable_vector("vec")).select(F.col("key").alias("lkey"), F.explode(keys("vec")).alias("band"))
     rsig = right.where(is_usable_vector("vec")).select(F.col("key").alias("rkey"), F.explode(keys("vec")).alias("band"))
     return lsig.join(rsig, "band").select("lkey", "rkey").distinct()
+
+
+def _best_block(vector_weight: float, pn_weight: float):
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        cols = {"key": pd.Series(dtype="int64"), "cosine": pd.Series(dtype="float64"),
+                "pn": pd.Series(dtype="float64")}
+        if left.empty or right.empty:
+            return pd.DataFrame(cols)
+        a = np.stack(left["vec"].to_numpy()).astype(np.float64)
+        b = np.stack(right["vec"].to_numpy()).astype(np.float64)
+        na = np.sqrt(np.einsum("ij,ij->i", a, a))
+        nb = np.sqrt(np.einsum("ij,ij->i", b, b))
+        cos = (a @ b.T) / np.outer(na, nb)
+        # Trigram overlap from incidence matrices over the block's trigram ids.
+        lg, rg = left["grams"].to_numpy(), right["grams"].to_numpy()
+        vocab = {}
+        for arr in list(lg) + list(rg):
+            if arr is not None:
+                for g in arr:
+                    vocab.setdefault(int(g), len(vocab))
+        li = np.zeros((len(left), max(1, len(vocab))), dtype=np.float32)
+        ri = np.zeros((len(right), max(1, len(vocab))), dtype=np.float32)
+        for i, arr in enumerate(lg):
+            if arr is not None and len(arr):
+                li[i, [vocab[int(g)] for g in arr]] = 1.0
+        for j, arr in enumerate(rg):
+            if arr is not None and len(arr):
+                ri[j, [vocab[int(g)] for g in arr]] = 1.0
+        # Counts are small integers, exact in float32; the ratio is taken in float64.
+        shared = (li @ ri.T).astype(np.float64)
+        ln, rn = li.sum(axis=1).astype(np.float64), ri.sum(axis=1).astype(np.float64)
+        union = ln[:, None] + rn[None, :] - shared
+        with np.errstate(divide="ignore", invalid="ignore"):
+            pn = np.where((ln[:, None] == 0) | (rn[None, :] == 0), 0.0, shared / union)
+        l_has = np.array([g is not None for g in lg])
+        r_has = np.array([g is not None for g in rg])
+        pn = np.where(~l_has[:, None], 0.0, pn)
+        valid = ~(l_has[:, None] & ~r_has[None, :])
+        # Regions and origins as integer codes of one shared factorisation; -1 is NULL.
+        codes, _ = pd.factorize(pd.concat([left["region"], right["origin"]], ignore_index=True))
+        region, origin = codes[: len(left)], codes[len(left):]
+        valid &= (region[:, None] == -1) | (region[:, None] == origin[None, :])
+        score = np.where(valid, vector_weight * cos + pn_weight * pn, -np.inf)
+        best = score.argmax(axis=1)
+        rows = np.arange(len(left))
+        found = np.isfinite(score[rows, best])
+        return pd.DataFrame({
+            "key": left["key"].to_numpy()[found],
+            "cosine": cos[rows, best][found],
+            "pn": pn[rows, best][found],
+        })
+
+    return run
+
+
+def best_pair_scores(
+    left: DataFrame, right: DataFrame, vector_weight: float, pn_weight: float,
+    left_rows: int, right_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Per left key, the cosine and trigram score of its best right row, exactly.
+
+    ``left``: key (long), vec, grams (array<long> trigram ids, NULL when the
+    left part number is NULL), region (NULL for any).  ``right``: vec, grams
+    (NULL when its part number is NULL), origin.  A pair counts when the
+    region is NULL or equals the origin, and not when only the right side
+    lacks grams; its score is ``vector_weight * cosine + pn_weight * pn``.
+    Each cogrouped block task keeps only its best pair per left key, so no
+    pairs leave the tasks; the caller takes the maximum over blocks.
+    Output: key, cosine, pn (one row per key and right block).
+    """
+    left = left.where(is_usable_vector("vec")).select("key", "vec", "grams", "region")
+    right = right.where(is_usable_vector("vec")).select("vec", "grams", "origin")
+    nl = max(1, math.ceil(left_rows / block_rows))
+    nr = max(1, math.ceil(right_rows / block_rows))
+    lrep = left.select(
+        F.pmod(F.xxhash64("key"), F.lit(nl)).alias("lb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nr - 1).cast("long"))).alias("rb"),
+        "key", "vec", "grams", "region",
+    )
+    rrep = right.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nl - 1).cast("long"))).alias("lb"),
+        F.pmod(F.xxhash64("vec", "grams", "origin"), F.lit(nr)).alias("rb"),
+        "vec", "grams", "origin",
+    )
+    schema = T.StructType([
+        T.StructField("key", T.LongType()),
+        T.StructField("cosine", T.DoubleType()),
+        T.StructField("pn", T.DoubleType()),
+    ])
+    fn = _best_block(vector_weight, pn_weight)
+    return (
+        lrep.groupBy("lb", "rb").cogroup(rrep.groupBy("lb", "rb"))
+        .applyInPandas(lambda lpdf, rpdf: fn(lpdf, rpdf), schema=schema)
+    )
