@@ -162,7 +162,10 @@ def decode(messages: DataFrame, batch_rows: int = 256) -> DataFrame:
     messages do not build huge batches.
     """
     spark = messages.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    # Messages can be large: cap the Arrow batch, never raise a smaller setting.
+    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
+    if current <= 0 or current > batch_rows:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     fields = [f for f in messages.schema.fields if f.name != "content"]
     schema = T.StructType(fields + [T.StructField("decoded", DECODED_TYPE)])
     return messages.mapInArrow(_decode_batches, schema)
