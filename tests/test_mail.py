@@ -130,3 +130,22 @@ def test_mailbox_backlog_equals_python_count(spark, sf001):
         want[r.mailbox] = (keys + 1, done, waiting, oldest)
     got = {r.mailbox: (r.keys, r.logged, r.waiting, r.oldest_waiting) for r in PM.mailbox_backlog(spark, sf001).collect()}
     assert got == want
+
+
+def test_markup_to_text_agrees_with_regex_form_on_pages(spark, sf001):
+    import html
+    import re
+
+    def regex_form(page):
+        page = re.sub(r"(?is)<script\b.*?</script\s*>", "", page)
+        page = re.sub(r"(?is)<style\b.*?</style\s*>", "", page)
+        page = re.sub(r"(?s)<!--.*?-->", "", page)
+        page = re.sub(r"(?s)<[^>]*>", "", page)
+        return html.unescape(page)
+
+    from quotematch.operators.html_text import html_to_text
+
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html")
+    got = {r.page_id: r.text for r in pages.select("page_id", html_to_text("html").alias("text")).collect()}
+    for r in pages.collect():
+        assert got[r.page_id] == regex_form(r.html), r.page_id
