@@ -130,17 +130,23 @@ def load_supplier_catalog(
     ``summary_path``.  With ``strict`` any rejected line fails the load before
     anything is written.  Returns the appended rows.
     """
-    if seeds is not None:
-        seed_suppliers_if_empty(spark, seeds, suppliers_path)
-    suppliers = spark.read.parquet(suppliers_path).select("id")
+    existing = spark.read.parquet(suppliers_path)
+    seeded = cut_lineage(C.seed_rows_if_empty(seeds, existing)) if seeds is not None else None
+    suppliers = existing.select("id")
+    if seeded is not None:
+        suppliers = suppliers.unionByName(seeded.select("id"))
     products = spark.read.parquet(products_path)
     appended, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
     rejected = cut_lineage(rejected)
     if strict and not rejected.isEmpty():
         raise CatalogRejected(f"{rejected.count()} catalog rows were rejected; nothing was loaded")
     appended = cut_lineage(appended)
+    summary = cut_lineage(C.load_summary(rows, suppliers))
+    # Every write happens after the checks above.
+    if seeded is not None and not seeded.isEmpty():
+        seeded.write.mode("append").parquet(suppliers_path)
     rejected.write.mode("append").parquet(quarantine_path)
-    C.load_summary(rows, suppliers).write.mode("overwrite").parquet(summary_path)
+    summary.write.mode("overwrite").parquet(summary_path)
     if not appended.isEmpty():
         appended.write.mode("append").parquet(products_path)
     return appended

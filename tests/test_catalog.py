@@ -110,3 +110,38 @@ def test_csv_round_trip(spark, scratch):
     assert got[("a/one.csv", 4)].name == "Two\nlines"
     assert ("a/one.csv", 6) in got and got[("a/one.csv", 6)].name == "After"
     assert got[("two.csv", 2)].origin is None and got[("two.csv", 2)].price == "5"
+
+
+def test_strict_load_writes_nothing_and_normal_load_appends(spark, scratch):
+    import pytest
+
+    # Made-up directory, catalog and upload lines.
+    sup = scratch + "/suppliers"
+    prod = scratch + "/products"
+    spark.createDataFrame([(1, "Alpha", "a@x.test")], "id long, name string, email string").write.parquet(sup)
+    spark.createDataFrame(
+        [(10, "Fan", "F-1", "hardware", [1.0, 0.0], 1, 5.0, "US")],
+        "id long, name string, part_number string, category string, embedding array<float>, supplier_id long, "
+        "price double, origin string",
+    ).write.parquet(prod)
+    rows = spark.createDataFrame([
+        ("u.csv", 2, "Rail", "R-1", "1", "hardware", None, "3.5"),
+        ("u.csv", 3, "Tray", "T-1", "1", "hardware", None, "abc"),
+        ("u.csv", 4, "Cable", "C-1", "9", "hardware", None, "1"),
+    ], ROW_SCHEMA)
+    vectors = spark.createDataFrame([("Rail", [0.0, 1.0])], "text string, embedding array<float>")
+    seeds = spark.createDataFrame([(1, "Seed", "s@x.test")], "signup_id long, name string, email string")
+    with pytest.raises(PC.CatalogRejected):
+        PC.load_supplier_catalog(spark, rows, prod, sup, vectors, scratch + "/quarantine", scratch + "/summary",
+                                 seeds=seeds, strict=True)
+    assert spark.read.parquet(prod).count() == 1 and spark.read.parquet(sup).count() == 1
+    assert not os.path.exists(scratch + "/quarantine") and not os.path.exists(scratch + "/summary")
+    loaded = PC.load_supplier_catalog(spark, rows, prod, sup, vectors, scratch + "/quarantine",
+                                      scratch + "/summary", seeds=seeds).collect()
+    assert [(r.id, r.name, r.embedding) for r in loaded] == [(11, "Rail", [0.0, 1.0])]
+    assert spark.read.parquet(prod).count() == 2 and spark.read.parquet(sup).count() == 1
+    reasons = sorted(r.reason for r in spark.read.parquet(scratch + "/quarantine").collect())
+    assert reasons == ["bad price", "unknown supplier"]
+    summary = {r.outcome: r.row_count for r in spark.read.parquet(scratch + "/summary").collect()}
+    assert summary == {"existing suppliers": 1, "loaded": 1, "bad supplier_id": 0, "bad price": 1,
+                       "unknown supplier": 1}
