@@ -14,7 +14,7 @@ trimming, 'sewp' when it is SEWP (trimmed, upper-cased), else 'llm'.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,19 +82,25 @@ def held_out(message_id: Column) -> Column:
     return F.substring(F.md5(message_id), 1, 1).isin("0", "1", "2", "3")
 
 
-def detect_source_type(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted extractor ('sewp' or 'llm') for every message key's first arrival.
-
-    Trained on labelled messages outside the held-out share; ``labelled`` says
-    whether the message's mailbox gave it a label.
-    """
+def labelled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features and label (NULL when the mailbox gives none) of every message key."""
     keyed = PM.keyed_view(spark, root)
     labels = keyed.select("message_id", label_of(F.col("source_type")).alias("label"))
-    # Features are small numeric rows; keep them for the fitting passes and scoring.
-    docs = message_features(keyed).join(labels, "message_id").persist()
+    return message_features(keyed).join(labels, "message_id")
+
+
+def fit_source_type_model(docs: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Train on labelled messages outside the held-out share; save when a path is given."""
     train = docs.where(F.col("label").isNotNull() & ~held_out(F.col("message_id")))
-    fitted = pipeline().fit(train)
-    scored = fitted.transform(docs)
+    model = pipeline().fit(train)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model
+
+
+def predict_source_type(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """message_id, predicted ('sewp' or 'llm') and labelled for scored messages."""
+    scored = model.transform(docs)
     return scored.select(
         "message_id",
         F.when(F.col("prediction") == 1.0, F.lit("sewp")).otherwise(F.lit("llm")).alias("predicted"),
@@ -102,6 +108,19 @@ def detect_source_type(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def detect_source_type(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted extractor ('sewp' or 'llm') for every message key's first arrival.
+
+    Trained on labelled messages outside the held-out share; ``labelled`` says
+    whether the message's mailbox gave it a label.  A saved model
+    (``fit_source_type_model`` with a path, ``PipelineModel.load``) routes new
+    mail with ``predict_source_type`` without retraining.
+    """
+    # Features are small numeric rows; keep them for the fitting passes and scoring.
+    docs = labelled_features(spark, root).persist()
+    return predict_source_type(fit_source_type_model(docs), docs)
+
+
 def holdout_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Accuracy on held-out labelled messages: predictions joined to (message_id, label)."""
     joined = predictions.join(labels, "message_id").where(held_out(F.col("message_id")) & F.col("label").isNotNull())
