@@ -1,8 +1,6 @@
 from email.message import EmailMessage
-from email.utils import make_msgid
 from hashlib import md5
 
-from pyspark.sql import functions as F
 
 from quotematch.operators import mail as ML
 from quotematch.operators.html_text import markup_to_text
