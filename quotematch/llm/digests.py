@@ -12,8 +12,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from quotematch.llm.documents import read_documents, text_or_empty
@@ -46,13 +47,13 @@ def digest(text: str) -> str:
     return f"{min(255, round(math.log1p(len(data)) / math.log(1.3))):02x}{packed.tobytes().hex()}"
 
 
-@arrow_udf("string")
+@arrow_udf(T.StringType())
 def digest_of(texts: pa.Array) -> pa.Array:
     """The digest of each text."""
     return pa.array((digest(text.as_py() or "") for text in texts), pa.string())
 
 
-@arrow_udf("double")
+@arrow_udf(T.DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """How alike two digests are, from 0 to 1."""
     if not len(left):
