@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from quotematch.session import work_dir
 from quotematch.sources.tables import read_table
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """``doc_id`` and ``text`` (or the named columns) of the documents under ``root``."""
@@ -42,11 +44,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps then neither repeat the work before this point nor lose it with an
-    executor, and Spark knows the table's size when it picks a join.
+    executor, and Spark knows the table's size when it picks a join.  Shuffle files of the
+    work so far are not needed any more and go at once.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spans_text(spans: Column | str) -> Column:

@@ -35,6 +35,8 @@ STARTS = LENGTH - PIECE + 1
 AROUND = STARTS - 1 + LENGTH
 # Anchors refined together, and documents whose anchors are compared before they are sent.
 REFINED_ROWS, COMPARED_DOCUMENTS = 20_000, 4_000
+# Odd factors for two sums that tell the bytes around anchors apart.
+SUMS = np.random.default_rng(1).integers(1 << 62, size=(AROUND // 4, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -138,7 +140,8 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of spans that smaller documents have as well."""
+    """``doc``, ``start`` and ``end`` of spans that smaller documents have as well, found at
+    the ``shared`` anchors."""
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, COMPARED_DOCUMENTS):
@@ -146,19 +149,21 @@ def repeated_spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
             for text, places in zip(batch["text"], batch["places"], strict=True):
                 data = text.as_py().encode()
                 places = np.unique(np.asarray(places.values))
+                places = places[places <= len(data) - PIECE]
                 padded = np.frombuffer(bytes(STARTS - 1) + data + bytes(LENGTH), np.uint8)
                 rows.append(np.lib.stride_tricks.sliding_window_view(padded, AROUND)[places])
                 pieces.append(places)
                 lows.append(np.maximum(0, STARTS - 1 - places))
                 highs.append(np.minimum(STARTS, len(data) - LENGTH - places + STARTS))
             around, place, low, high = map(np.concatenate, (rows, pieces, lows, highs))
+            around = np.ascontiguousarray(around)
             doc = np.repeat(batch["doc"].to_numpy(), list(map(len, pieces)))
             eights = np.ascontiguousarray(around[:, STARTS - 1:STARTS - 1 + PIECE]).view("<u8")
             key = pair(eights[:, 0], eights[:, 1]).view(np.int64)
             # Equal surroundings, whole in both: a smaller document of this task has every string.
             whole = (low == 0) & (high == STARTS)
-            ids = refine(around)
-            sames = pair(pair(ids[:, 0], ids[:, -1]), np.where(whole, 0, np.arange(len(ids)) + 1).astype(np.uint64))
+            sums = around.view("<u4").astype(np.uint64) @ SUMS
+            sames = pair(pair(sums[:, 0], sums[:, 1]), np.where(whole, 0, np.arange(len(sums)) + 1).astype(np.uint64))
             _, later = repeats_in_group(sames, doc)
             key[later] = sames[later].view(np.int64) ^ doc[later]
             # What is settled needs no bytes and no bucket.
@@ -206,12 +211,17 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     documents.  Adds ``kept`` (binary, the remaining bytes), ``n_removed`` (bytes) and
     ``n_spans`` (unbroken removed runs), replacing columns of these names.  Null and empty
     texts keep nothing and lose nothing.  Rows with one ``doc_id`` count as one document and
-    never remove each other's bytes; a null ``doc_id`` is the smallest.
+    never remove each other's bytes; if their texts differ, each loses the spans of both.  A
+    null ``doc_id`` is the smallest.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(doc.alias("doc"), text_or_empty().alias("text"))
     shared = stored(shared_anchors(texts), "shared-anchors")
-    spans = stored(repeated_spans(texts, shared), "repeated-spans")
+    # A copy of a whole text goes as one span; only the first document with it is searched.
+    whole = stored(texts.select("doc", F.md5("text").alias("digest"), F.octet_length("text").alias("end")), "whole-texts")
+    first = stored(whole.groupBy("digest").agg(F.min("doc").alias("doc")).select("doc").distinct(), "first-texts")
+    copies = whole.where(F.col("end") >= LENGTH).join(first, "doc", "left_anti").select("doc", F.lit(0).alias("start"), "end")
+    spans = stored(repeated_spans(texts, shared.join(first, "doc", "left_semi")), "repeated-spans").unionByName(copies)
 
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -222,8 +232,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             runs.append(0)
             if own.is_valid:
                 depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, own.values.field("start").to_numpy(), 1)
-                np.add.at(depth, own.values.field("end").to_numpy(), -1)
+                np.add.at(depth, np.minimum(own.values.field("start").to_numpy(), len(data)), 1)
+                np.add.at(depth, np.minimum(own.values.field("end").to_numpy(), len(data)), -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 removed[-1] = int(gone.sum())
                 runs[-1] = int((gone & ~np.concatenate([[False], gone[:-1]])).sum())
