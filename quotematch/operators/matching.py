@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector, vector_key
-from quotematch.operators.similarity import DEFAULT_BLOCK_ROWS, best_pair_scores, cosine_pairs
+from quotematch.operators.similarity import BEST_BLOCK_ROWS, DEFAULT_BLOCK_ROWS, best_pair_scores, cosine_pairs
 
 QUERY_KEY = ["q_name", "q_part_number", "q_region"]
 
@@ -114,11 +114,11 @@ def scored_pairs(
     )
     pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec")).withColumnRenamed("vid", "key")
     min_cos = params.min_cosine() if bounded else None
-    # Blocks are sized from the source tables' row counts (upper bounds of the
-    # distinct vectors on each side), which Parquet answers from file footers.
+    # Blocks are sized from the names being matched, not from all stored vectors: each
+    # block of names costs one more copy of the catalog.
     pairs = cosine_pairs(
         qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cos, params.block_rows,
-        left_rows=name_vectors.count(), right_rows=products.count(),
+        left_rows=keys.select("q_name").distinct().count(), right_rows=products.count(),
     ).select(F.col("lkey").alias("q_name"), F.col("rkey").alias("vid"), F.col("cosine").alias("vector_similarity"))
 
     keys_g = keys.withColumn("q_grams", trigrams("q_part_number"))
@@ -232,7 +232,7 @@ def best_scores(
     keys = query_keys(items).distinct()
     keyed = keys.join(
         name_vectors.select(F.col("text").alias("q_name"), F.col("embedding").alias("vec")), "q_name"
-    ).withColumn("key", F.xxhash64(*QUERY_KEY))
+    ).withColumn("key", F.xxhash64(*QUERY_KEY, *(F.col(c).isNull() for c in QUERY_KEY)))  # a hash skips NULLs
     left = keyed.select("key", "vec", gram_ids(trigrams("q_part_number")).alias("grams"),
                         F.col("q_region").alias("region"))
     groups = (
@@ -244,7 +244,7 @@ def best_scores(
     per_block = best_pair_scores(
         left, right, params.vector_weight, params.pn_weight,
         left_rows=items.count(), right_rows=products.count(),
-        block_rows=params.block_rows,
+        block_rows=min(params.block_rows, BEST_BLOCK_ROWS),
     )
     hybrid = F.round(F.lit(params.vector_weight) * F.col("cosine") + F.lit(params.pn_weight) * F.col("pn"),
                      params.decimals)
@@ -279,7 +279,7 @@ def cosine_matches(
     )
     pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec")).withColumnRenamed("vid", "key")
     pairs = cosine_pairs(qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cosine, block_rows,
-                         left_rows=name_vectors.count(), right_rows=products.count())
+                         left_rows=names.distinct().count(), right_rows=products.count())
     pairs = pairs.select(F.col("lkey").alias("name"), F.col("rkey").alias("vid"), "cosine")
     return (
         items.select(*item_keys, "name")

@@ -52,11 +52,15 @@ DECODED_TYPE = T.StructType(
 
 
 def _header(msg: Message, name: str) -> str:
-    """First ``name`` header, decoded and unfolded as ``policy.default`` does, stripped."""
+    """First ``name`` header as written, but unfolded, stripped and with encoded words decoded.
+
+    Every header is read as free text: reading dates and addresses by their own rules
+    would rewrite them.
+    """
     wanted = name.lower()
     for key, raw in msg.raw_items():
         if key.lower() == wanted:
-            value = policy.default.header_fetch_parse(key, raw)
+            value = policy.default.header_fetch_parse("Subject", raw)
             return str(value).replace("\r\n", "").replace("\n", "").strip()
     return ""
 

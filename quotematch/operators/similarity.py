@@ -31,7 +31,12 @@ from pyspark.sql import types as T
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 8192
+SMALLEST_BLOCK_ROWS = 512
+# Blocks of the best-score reduction, which holds all scores of two blocks at once.
+BEST_BLOCK_ROWS = 2048
+# Left rows multiplied at once inside a task.
+SLICE_ROWS = 1024
 
 
 def _blocks(df: DataFrame, rows: int | None, block_rows: int) -> int:
@@ -52,23 +57,26 @@ def _cosine_block(min_cosine: float | None):
                               "cosine": pd.Series(dtype="float64")})
         if left.empty or right.empty:
             return empty
-        a = np.stack(left["vec"].to_numpy()).astype(np.float64)
         b = np.stack(right["vec"].to_numpy()).astype(np.float64)
-        na = np.sqrt(np.einsum("ij,ij->i", a, a))
         nb = np.sqrt(np.einsum("ij,ij->i", b, b))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cos = (a @ b.T) / np.outer(na, nb)
-        keep = np.isfinite(cos)
-        if min_cosine is not None:
-            keep &= cos >= min_cosine
-        i, j = np.nonzero(keep)
-        if i.size == 0:
-            return empty
-        return pd.DataFrame({
-            "lkey": left["key"].to_numpy()[i],
-            "rkey": right["key"].to_numpy()[j],
-            "cosine": cos[i, j],
-        })
+        found = []
+        for start in range(0, len(left), SLICE_ROWS):
+            part = left.iloc[start:start + SLICE_ROWS]
+            a = np.stack(part["vec"].to_numpy()).astype(np.float64)
+            na = np.sqrt(np.einsum("ij,ij->i", a, a))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cos = (a @ b.T) / np.outer(na, nb)
+            keep = np.isfinite(cos)
+            if min_cosine is not None:
+                keep &= cos >= min_cosine
+            i, j = np.nonzero(keep)
+            if i.size:
+                found.append(pd.DataFrame({
+                    "lkey": part["key"].to_numpy()[i],
+                    "rkey": right["key"].to_numpy()[j],
+                    "cosine": cos[i, j],
+                }))
+        return pd.concat(found, ignore_index=True) if found else empty
 
     return run
 
@@ -98,6 +106,10 @@ def cosine_pairs(
     rkey_type = right.schema["key"].dataType
     nl = _blocks(left, left_rows, block_rows)
     nr = _blocks(right, right_rows, block_rows)
+    if nl == 1 and right_rows is not None:
+        # A single left block is cheap to repeat: spread the right side over the free tasks.
+        tasks = left.sparkSession.sparkContext.defaultParallelism
+        nr = max(nr, min(tasks, math.ceil(right_rows / SMALLEST_BLOCK_ROWS)))
     # Each left row goes to every right block and vice versa; (lb, rb) is one task.
     lrep = left.select(
         F.pmod(F.xxhash64("key"), F.lit(nl)).alias("lb"),
@@ -142,7 +154,8 @@ def trigram_pairs(left: DataFrame, right: DataFrame, min_similarity: float) -> D
 
     def prefixes(grams: DataFrame) -> DataFrame:
         order = Window.partitionBy("text").orderBy("freq", "gram")
-        plen = F.col("n") - F.ceil(F.col("n") * F.lit(min_similarity)) + 1
+        # The product can come out a little above a whole number; that must not shorten the prefix.
+        plen = F.col("n") - F.ceil(F.col("n") * F.lit(min_similarity) - F.lit(1e-9)) + 1
         return (
             grams.join(freq, "gram")
             .withColumn("pos", F.row_number().over(order))
@@ -265,7 +278,7 @@ def _best_block(vector_weight: float, pn_weight: float):
 
 def best_pair_scores(
     left: DataFrame, right: DataFrame, vector_weight: float, pn_weight: float,
-    left_rows: int, right_rows: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+    left_rows: int, right_rows: int, block_rows: int = BEST_BLOCK_ROWS,
 ) -> DataFrame:
     """Per left key, the cosine and trigram score of its best right row, exactly.
 

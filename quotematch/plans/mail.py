@@ -13,7 +13,7 @@ job does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.operators import bids as B
@@ -58,11 +58,8 @@ def keyed_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_route(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
-    """Add source_type (NULL for unlisted mailboxes) and parser ('sewp' or 'llm').
-
-    The mailbox directory is a fixed, small table, so it is broadcast.
-    """
-    joined = messages.join(F.broadcast(mailboxes.select("mailbox", "source_type")), "mailbox", "left")
+    """Add source_type (NULL for unlisted mailboxes) and parser ('sewp' or 'llm')."""
+    joined = messages.join(mailboxes.select("mailbox", "source_type"), "mailbox", "left")
     return joined.withColumn("parser", B.parser_for(F.col("source_type")))
 
 
@@ -247,10 +244,15 @@ def sender_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _utc_day(timestamp: str) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))
+
+
 def mail_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per mailbox and UTC day: files, distinct sources, distinct keys, new keys."""
     keyed = ML.with_keys(_raw(spark, root)).select(
-        "mailbox", F.to_date("arrival_ts").alias("day"), "source", "arrival_ts", "message_id"
+        "mailbox", _utc_day("arrival_ts").alias("day"), "source", "arrival_ts", "message_id"
     ).persist()
     volume = keyed.groupBy("mailbox", "day").agg(
         F.count("*").alias("files"),
@@ -258,7 +260,7 @@ def mail_volume_daily(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("message_id").alias("keys"),
     )
     firsts = keyed.groupBy("message_id").agg(F.min(F.struct("arrival_ts", "source", "mailbox")).alias("f"))
-    new_keys = firsts.select("f.mailbox", F.to_date("f.arrival_ts").alias("day")).groupBy("mailbox", "day").agg(
+    new_keys = firsts.select("f.mailbox", _utc_day("f.arrival_ts").alias("day")).groupBy("mailbox", "day").agg(
         F.count("*").alias("new_keys")
     )
     return volume.join(new_keys, ["mailbox", "day"], "left").select(
@@ -266,25 +268,15 @@ def mail_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_messages(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct keys per mailbox, exact where the estimate is small.
+def approx_distinct_messages(spark: SparkSession, root: str, lg_entries: int = 15) -> DataFrame:
+    """Estimated distinct keys per mailbox, in one pass.
 
-    HyperLogLog++ (relative standard deviation ``rsd``) per mailbox; mailboxes
-    whose estimate is under ``exact_below`` are recounted exactly, which costs
-    at most that many distinct keys per such mailbox.
+    A theta sketch of ``2 ** lg_entries`` entries per mailbox: exact up to that many keys,
+    and within about 1 % (two standard errors) beyond.
     """
-    keyed = ML.with_keys(_raw(spark, root)).select("mailbox", "message_id").persist()
-    approx = keyed.groupBy("mailbox").agg(
-        F.approx_count_distinct("message_id", rsd).alias("approx"), F.count("*").alias("rows")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("mailbox")
-    exact = keyed.join(small, "mailbox", "left_semi").groupBy("mailbox").agg(
-        F.countDistinct("message_id").alias("exact")
-    )
-    return approx.join(exact, "mailbox", "left").select(
-        "mailbox", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("approx_keys"), "rows"
+    return ML.with_keys(_raw(spark, root)).groupBy("mailbox").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("message_id", lg_entries)).cast("double").alias("approx_keys"),
+        F.count("*").alias("rows"),
     )
 
 
