@@ -18,9 +18,6 @@ from quotematch.functions.text import py_strip
 
 CATALOG_COLUMNS = ["name", "part_number", "supplier_id", "category", "origin", "price"]
 OPTIONAL_COLUMNS = {"origin"}
-MAX_CELLS = 16
-
-RAW_SCHEMA = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_CELLS)])
 
 
 def _relative(path_col, root: str):
@@ -35,16 +32,25 @@ def _quote_regex(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
 
 
-def raw_catalog_records(spark: SparkSession, root: str, glob: str = "*.csv", stream: bool = False,
+def widest_line(spark: SparkSession, root: str | list[str], glob: str) -> int:
+    """Most cells that any line of the files can have (commas inside quotes count too)."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    return lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+
+
+def raw_catalog_records(spark: SparkSession, root: str | list[str], glob: str = "*.csv", stream: bool = False,
                         files_per_trigger: int = 1) -> DataFrame:
     """CSV records of every file under ``root`` as positional text cells, with ``_path``.
 
     With ``stream`` the folder is read as a file stream, ``files_per_trigger``
-    files per micro-batch; whole files always land in one micro-batch.
+    files per micro-batch; whole files always land in one micro-batch.  The width of
+    files to come is not known, so a stream has only the first cell; read the files of
+    a micro-batch again by their ``_path`` to get them all.
     """
+    width = 1 if stream else widest_line(spark, root, glob)
     reader = spark.readStream if stream else spark.read
     reader = (
-        reader.schema(RAW_SCHEMA)
+        reader.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]))
         .option("header", "false")
         .option("multiLine", "true")
         .option("escape", '"')
@@ -54,7 +60,9 @@ def raw_catalog_records(spark: SparkSession, root: str, glob: str = "*.csv", str
     )
     if stream:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.csv(root).select("*", F.col("_metadata.file_path").alias("_path"))
+    # The path comes as a URL; a plus sign in it is meant as such.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.csv(root).select("*", path.alias("_path"))
 
 
 def catalog_cells(raw: DataFrame, root: str) -> DataFrame:
@@ -64,8 +72,8 @@ def catalog_cells(raw: DataFrame, root: str) -> DataFrame:
     and the text cells name, part_number, supplier_id, category, origin, price.
     Empty cells read as ''; origin is NULL for files without that column.
     """
+    cells = F.array(*[c for c in raw.columns if c != "_path"])
     raw = raw.withColumn("_seq", F.monotonically_increasing_id())
-    cells = F.array(*[F.col(f"c{i}") for i in range(MAX_CELLS)])
     # Line breaks inside a record's cells push the following records down.
     breaks = F.aggregate(
         F.transform(cells, lambda c: F.size(F.split(F.coalesce(c, F.lit("")), r"\r\n|\r|\n")) - 1),

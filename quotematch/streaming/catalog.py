@@ -33,7 +33,11 @@ def load_batch(
     stage = f"{staging_root.rstrip('/')}/epoch={epoch_id}"
     loaded_stage, rejected_stage = stage + "/loaded", stage + "/rejected"
     if not (_exists(spark, loaded_stage) and _exists(spark, rejected_stage)):
-        rows = catalog_cells(batch, upload_root)
+        # As many paths as the stream takes files at a time.
+        paths = [row["_path"] for row in batch.select("_path").distinct().collect()]
+        if not paths:
+            return
+        rows = catalog_cells(raw_catalog_records(spark, paths), upload_root)
         products = spark.read.parquet(products_path)
         appended, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
         appended.write.mode("overwrite").parquet(loaded_stage)

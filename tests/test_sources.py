@@ -69,3 +69,13 @@ def test_imap_source_reads_every_unseen_message_once(spark):
     assert df.rdd.getNumPartitions() == 6
     again = sorted((r.mailbox, r.uid) for r in df.collect())
     assert again == [(m, u) for m, u, _ in want]
+
+
+def test_catalog_csv_with_many_columns_and_a_space_in_its_name(spark, tmp_path):
+    from quotematch.sources.catalog_csv import read_catalog_files
+
+    names = ["name", "part_number", "supplier_id", "category", *(f"extra{i}" for i in range(14)), "price"]
+    cells = ["Bolt", "B-1", "1", "hardware", *"x" * 14, "2.50"]
+    (tmp_path / "new+more prices.csv").write_text(",".join(names) + "\n" + ",".join(cells) + "\n")
+    row = read_catalog_files(spark, str(tmp_path)).first()
+    assert (row.file_name, row.line_no, row.name, row.price) == ("new+more prices.csv", 2, "Bolt", "2.50")
