@@ -86,6 +86,23 @@ def first_arrival_messages(raw: DataFrame) -> DataFrame:
     return first.select("message_id", "f.source", "f.mailbox", "f.arrival_ts", "f.content")
 
 
+def unlogged_messages(raw: DataFrame, logged: DataFrame) -> DataFrame:
+    """``first_arrival_messages`` whose key is not among the ``message_id`` of ``logged``.
+
+    First arrivals and the log meet on thin columns; only files of new keys then
+    give their content, so known mail is never shuffled whole.
+    """
+    new = first_arrivals(raw).join(logged.select("message_id"), "message_id", "left_anti")
+    content = F.col("files.content")
+    same_file = F.lit(True)
+    for name in ("source", "mailbox", "arrival_ts"):
+        same_file &= F.col(f"files.{name}").eqNullSafe(F.col(f"new.{name}"))
+    files = raw.select("source", "mailbox", "arrival_ts", "content").alias("files")
+    found = files.join(new.alias("new"), same_file).where(
+        F.coalesce(header_message_id(content), F.md5(content)).eqNullSafe(F.col("new.message_id")))
+    return found.select("new.message_id", "new.source", "new.mailbox", "new.arrival_ts", content).dropDuplicates(["message_id"])
+
+
 # --- decoded parts -------------------------------------------------------------
 
 

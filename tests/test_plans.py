@@ -1,6 +1,7 @@
 """Plan shapes the jobs rely on at scale."""
 
 from quotematch.operators import bids as B
+from quotematch.operators import mail as ML
 from quotematch.plans import catalog as PC
 from quotematch.plans import mail as PML
 from quotematch.plans import matching as PM
@@ -33,3 +34,16 @@ def test_first_arrivals_shuffle_once(spark, sf001):
     plan = _plan(PML.dedup_messages(spark, sf001))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
+
+
+def test_logged_mail_is_dropped_before_content_moves(spark, sf001):
+    raw, log = spark.read.parquet(f"{sf001}/mail_raw.parquet"), spark.createDataFrame([("<a>",)], "message_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ML.unlogged_messages(raw, log))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = plan[plan.index("LeftAnti"):]
+    assert "min(struct(arrival_ts" in below and "mailbox" in below
+    assert not any("min(" in line and "content" in line for line in below.splitlines())
