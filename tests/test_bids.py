@@ -96,6 +96,8 @@ REPLIES = [
     'Sure, here it is: {"due_date": null, "items": []}', '{"due_date": null, "items": [], "extra": 1}',
     '{"due_date": null, "items": [{"name": "caf\\u00e9", "quantity": "x", "part_number": "P"}]}',
     '{"due_date": 5, "items": []}', '{"due_date": null, "items": [', '\n {"due_date": null, "items": []} \n',
+    '{"due_date": 5, "due_date": null, "items": [{"name": "A", "name": {"b": [1, 2]}, "quantity": 1, "part_number": null}]}',
+    '{"due_date": null, "items": [{"name": "A", "quantity": "12\\n", "part_number": "P"}]}',
 ]
 
 
