@@ -37,8 +37,9 @@ FEATURES = [
 ]
 
 
-def message_features(view: DataFrame) -> DataFrame:
-    """Numeric features of each message from its headers, text and attachments only.
+def message_features(view: DataFrame, *carried: Column) -> DataFrame:
+    """Numeric features of each message from its headers, text and attachments only,
+    and the ``carried`` columns.
 
     ``view`` is a ``plans.mail.message_view`` (subject, email_from, text,
     attachments, item_file, from_html).  Nothing about the mailbox or the
@@ -68,6 +69,7 @@ def message_features(view: DataFrame) -> DataFrame:
         F.log1p(F.length(text).cast("double")).alias("log_length"),
         flag(subject.startswith("RE:")).alias("subject_reply"),
         flag(F.lower(subject).contains("quote")).alias("subject_quote"),
+        *carried,
     )
 
 
@@ -84,9 +86,7 @@ def held_out(message_id: Column) -> Column:
 
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
     """Features and label (NULL when the mailbox gives none) of every message key."""
-    keyed = PM.keyed_view(spark, root)
-    labels = keyed.select("message_id", label_of(F.col("source_type")).alias("label"))
-    return message_features(keyed).join(labels, "message_id")
+    return message_features(PM.keyed_view(spark, root), label_of(F.col("source_type")).alias("label"))
 
 
 def fit_source_type_model(docs: DataFrame, model_path: str | None = None) -> PipelineModel:
