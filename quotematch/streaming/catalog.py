@@ -3,9 +3,9 @@
 The upload folder is read as a file stream (whole files per micro-batch, the
 processed-file list kept in the checkpoint).  Each micro-batch runs the batch
 load's cleaning, foreign-key check and id assignment.  Loads are idempotent per
-micro-batch: the batch's rows are staged once under ``staging_root`` (a replay
-reuses them instead of renumbering) and appended only if their ids are not in
-the products table yet, so a restart loads no file twice.
+micro-batch: the batch's rows are staged once under ``staging_root``, and a replay
+appends to the products table and to the quarantine only what each still lacks.
+Staged ids that another load has taken in the meantime are assigned anew.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def _missing(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether ``table`` lacks any of ``rows``; an append adds all of them or none."""
+    marked = rows.select(F.xxhash64(*rows.columns).alias("row"))
+    return not marked.join(table.select(F.xxhash64(*rows.columns).alias("row")), "row", "left_anti").isEmpty()
+
+
 def load_batch(
     batch: DataFrame, epoch_id: int, *, upload_root: str, products_path: str, suppliers: DataFrame,
     name_vectors: DataFrame, quarantine_path: str, staging_root: str,
@@ -32,21 +38,28 @@ def load_batch(
     spark = batch.sparkSession
     stage = f"{staging_root.rstrip('/')}/epoch={epoch_id}"
     loaded_stage, rejected_stage = stage + "/loaded", stage + "/rejected"
-    if not (_exists(spark, loaded_stage) and _exists(spark, rejected_stage)):
+    staged = _exists(spark, loaded_stage) and _exists(spark, rejected_stage)
+    appended = False
+    if staged:
+        loaded = spark.read.parquet(loaded_stage)
+        taken = spark.read.parquet(products_path).join(loaded.select("id"), "id", "left_semi")
+        appended = not _missing(loaded, taken)
+        staged = appended or taken.isEmpty()
+    if not staged:
         # As many paths as the stream takes files at a time.
         paths = [row["_path"] for row in batch.select("_path").distinct().collect()]
         if not paths:
             return
         rows = catalog_cells(raw_catalog_records(spark, paths), upload_root)
         products = spark.read.parquet(products_path)
-        appended, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
-        appended.write.mode("overwrite").parquet(loaded_stage)
+        loaded, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
+        loaded.write.mode("overwrite").parquet(loaded_stage)
         rejected.write.mode("overwrite").parquet(rejected_stage)
-    loaded = spark.read.parquet(loaded_stage)
-    present = spark.read.parquet(products_path).select("id")
-    if loaded.join(present, "id", "left_semi").isEmpty():
-        loaded.write.mode("append").parquet(products_path)
-        spark.read.parquet(rejected_stage).write.mode("append").parquet(quarantine_path)
+    if not appended:
+        spark.read.parquet(loaded_stage).write.mode("append").parquet(products_path)
+    rejected = spark.read.parquet(rejected_stage)
+    if not _exists(spark, quarantine_path) or _missing(rejected, spark.read.parquet(quarantine_path)):
+        rejected.write.mode("append").parquet(quarantine_path)
 
 
 def start_catalog_stream(

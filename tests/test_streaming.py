@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from quotematch.operators import mail as ML
+from quotematch.streaming import catalog as SC
 from quotematch.streaming import mail as SM
 
 
@@ -41,3 +42,34 @@ def test_new_messages_once_across_batches_and_restarts(spark, scratch):
     batch = ML.first_arrivals(spark.read.parquet(landing)).join(log, "message_id", "left_anti")
     assert sorted((r.message_id, r.source) for r in batch.collect()) == got
     assert spark.read.parquet(out).groupBy("message_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_catalog_load_can_stop_anywhere(spark, scratch):
+    uploads = scratch + "/uploads"
+    os.makedirs(uploads)
+    with open(uploads + "/new prices.csv", "w") as fh:
+        fh.write("name,part_number,supplier_id,category,price\nPump,P-1,1,Tools,5\nValve,V-1,1,Tools,none\n")
+    suppliers = spark.createDataFrame([(1, "Acme")], "id long, name string")
+    vectors = spark.createDataFrame([("Pump", [1.0])], "text string, embedding array<float>")
+    schema = "id long, name string, part_number string, category string, embedding array<float>, supplier_id long, price double, origin string"
+
+    def products(name, *rows):
+        spark.createDataFrame(list(rows), schema).write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    def load(path, quarantine):
+        batch = spark.createDataFrame([(uploads + "/new prices.csv",)], "_path string")
+        SC.load_batch(batch, 0, upload_root=uploads, products_path=path, suppliers=suppliers, name_vectors=vectors,
+                      quarantine_path=f"{scratch}/{quarantine}", staging_root=scratch + "/staging")
+        return (sorted((r.id, r.name) for r in spark.read.parquet(path).collect()),
+                spark.read.parquet(f"{scratch}/{quarantine}").count())
+
+    old = (7, "Old", "O-1", "Tools", None, 1, 1.0, None)
+    first = products("products", old)
+    assert load(first, "quarantine") == ([(7, "Old"), (8, "Pump")], 1)
+    assert load(first, "quarantine") == ([(7, "Old"), (8, "Pump")], 1)
+    # Stopped after the products were written: only the rejected row is still to come.
+    assert load(first, "late_quarantine") == ([(7, "Old"), (8, "Pump")], 1)
+    # Another load took id 8 after the rows were staged.
+    second = products("taken", old, (8, "Other", "O-2", "Tools", None, 1, 1.0, None))
+    assert load(second, "quarantine") == ([(7, "Old"), (8, "Other"), (9, "Pump")], 1)
