@@ -6,7 +6,7 @@ from the right (part number, name, quantity).  A valid line named
 ``services delivery region`` or ``selected region for services delivery`` (any
 case) that follows an item is a marker: its part-number field becomes that
 item's delivery region, the last marker winning.  Everything here is Spark
-expressions; the per-file line walk is a fold over the file's lines.
+expressions over the file's lines.
 """
 
 from __future__ import annotations
@@ -41,15 +41,18 @@ def chosen_item_file(attachments: Column) -> Column:
     return F.try_element_at(usable, F.lit(1))
 
 
+# More lines than a text can have.
+MOST_LINES = 1 << 30
 ITEM_TYPE = "array<struct<item_no:int,name:string,part_number:string,quantity:bigint,delivery_region:string>>"
 
 
 def items_from_text(item_text) -> Column:
     """Line items of one item file, as an array ordered by item_no.
 
-    A fold over the file's valid lines, inside the row: an item line appends an
-    item; a marker line that follows an item sets that item's region.  No
-    shuffle, no window: each message's file is parsed where the message is.
+    The first valid line is an item, and so is every later one that is not a marker.
+    An item's region is the part-number field of the last line before the next item,
+    if that is not the item itself.  No shuffle, no window: each message's file is
+    parsed where the message is, in time proportional to its length.
     """
     text = F.col(item_text) if isinstance(item_text, str) else item_text
     lines = split_lines(py_strip(text))
@@ -59,23 +62,31 @@ def items_from_text(item_text) -> Column:
         lambda f: (F.size(f) >= 3) & F.try_element_at(f, F.lit(-1)).rlike(QUANTITY_PATTERN)
         & F.regexp_replace(F.try_element_at(f, F.lit(-1)), "_", "").try_cast("bigint").isNotNull(),
     )
-    empty = F.array().cast(ITEM_TYPE)
 
-    def step(items, f):
-        part_number = F.try_element_at(f, F.lit(-3))
+    def row(f, i):
         name = F.try_element_at(f, F.lit(-2))
-        quantity = F.regexp_replace(F.try_element_at(f, F.lit(-1)), "_", "").try_cast("bigint")
-        n = F.size(items)
-        marker = F.lower(name).isin(MARKER_NAMES) & (n > 0)
-        last = F.try_element_at(items, F.lit(-1))
-        with_region = F.concat(F.slice(items, F.lit(1), n - 1), F.array(last.withField("delivery_region", part_number)))
-        new_item = F.struct(
-            (n + 1).cast("int").alias("item_no"), name.alias("name"), part_number.alias("part_number"),
-            quantity.alias("quantity"), F.lit(None).cast("string").alias("delivery_region"),
+        return F.struct(
+            name.alias("name"), F.try_element_at(f, F.lit(-3)).alias("part_number"),
+            F.regexp_replace(F.try_element_at(f, F.lit(-1)), "_", "").try_cast("bigint").alias("quantity"),
+            ((i == 0) | ~F.lower(name).isin(MARKER_NAMES)).alias("is_item"),
         )
-        return F.when(marker, with_region).otherwise(F.concat(items, F.array(new_item)))
 
-    return F.when(text.isNull(), empty).otherwise(F.aggregate(valid, empty, step))
+    def items(rows):
+        following = F.slice(rows, F.lit(2), F.lit(MOST_LINES))
+        with_next = F.zip_with(rows, following, lambda r, after: F.struct(
+            F.when(~r["is_item"], r["part_number"]).alias("region"),
+            F.coalesce(after["is_item"], F.lit(True)).alias("is_last")))
+        pairs = F.zip_with(
+            F.filter(rows, lambda r: r["is_item"]), F.filter(with_next, lambda r: r["is_last"]),
+            lambda item, last: F.struct(item.alias("item"), last["region"].alias("region")))
+        return F.transform(pairs, lambda p, i: F.struct(
+            (i + 1).cast("int").alias("item_no"), p["item"]["name"].alias("name"),
+            p["item"]["part_number"].alias("part_number"), p["item"]["quantity"].alias("quantity"),
+            p["region"].alias("delivery_region")))
+
+    # The outer one-element array makes the rows a variable, so that they are parsed once.
+    parsed = F.transform(F.array(F.transform(valid, row)), items)[0].cast(ITEM_TYPE)
+    return F.coalesce(parsed, F.array().cast(ITEM_TYPE))
 
 
 def parse_item_lines(files: DataFrame, key: str = "source") -> DataFrame:

@@ -224,6 +224,32 @@ def merge_embeddings(products: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.withColumn("embedding", F.coalesce("_new", "embedding")).drop("_new").select(*products.columns)
 
 
+OFFER = ["supplier_id", "name", "part_number"]
+
+
+def merge_offers(products: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Products merged with accepted catalog lines: one row per offer, without embeddings.
+
+    A known offer keeps its smallest id and that product's category and origin, and takes
+    the price of its last line, or of its newest product if it has no line.  New offers are
+    numbered after the largest id by their first line.  ``change`` is 'new', 'updated' or
+    'kept'.  A missing part number counts as ''.
+    """
+    known = products.select("id", "supplier_id", "name", null_to_empty("part_number").alias("part_number"),
+                            "category", "origin", "price").groupBy(*OFFER).agg(
+        F.min(F.struct("id", "category", "origin")).alias("kept"), F.max(F.struct("id", "price")).alias("newest"))
+    lines = accepted.groupBy(*OFFER).agg(
+        F.min(F.struct("file_name", "line_no")).alias("first"),
+        F.max(F.struct("file_name", "line_no", "price", "category", "origin")).alias("last"))
+    old = known.join(lines, OFFER, "left").select(
+        "kept.id", *OFFER, "kept.category", "kept.origin", F.coalesce("last.price", "newest.price").alias("price"),
+        F.when(F.col("last").isNull(), "kept").otherwise("updated").alias("change"))
+    new = lines.join(known, OFFER, "left_anti").select(
+        *OFFER, "last.category", "last.origin", "last.price", F.lit("new").alias("change"), "first")
+    largest = products.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    return old.unionByName(with_consecutive_ids(new, ["first", *OFFER], "id", start=largest).drop("first"))
+
+
 REQUEST_CONTENT = ["buyer", "name", "part_number", "quantity", "delivery_region"]
 
 

@@ -70,3 +70,9 @@ def vectors_for(texts: DataFrame, name_vectors: DataFrame, encoder_factory: Call
     missing = known.where(F.col("embedding").isNull()).select("text")
     encoded = encode_texts(missing, encoder_factory).withColumn("source", F.lit("encoder"))
     return known.where(F.col("embedding").isNotNull()).unionByName(encoded)
+
+
+def new_names(texts: DataFrame, name_vectors: DataFrame) -> DataFrame:
+    """Distinct non-empty texts without a stored vector (an all-zero one counts as stored)."""
+    wanted = texts.select("text").where(F.col("text") != "").distinct()
+    return wanted.join(name_vectors.select("text"), "text", "left_anti")

@@ -8,12 +8,16 @@ read, so the append never re-reads its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotematch.operators import catalog as C
+from quotematch.operators.encoding import vectors_for
 from quotematch.session import cut_lineage
 from quotematch.sources.catalog_csv import read_catalog_files
-from quotematch.sources.tables import Tables
+from quotematch.sources.tables import Tables, current_path, replace_table
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -77,19 +81,40 @@ def product_embedding_updates(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs that write -------------------------------------------------------
 
 
-def backfill_product_embeddings(spark: SparkSession, products_path: str, name_vectors: DataFrame,
-                                output_path: str) -> DataFrame:
-    """Merge backfilled embeddings into the products at ``products_path``.
+def backfill_product_embeddings(spark: SparkSession, products_path: str, name_vectors: DataFrame) -> DataFrame:
+    """Merge embeddings for products without a usable one into the table at ``products_path``.
 
-    The merged table (only the embedding column changes, only for updated ids) is
-    written to ``output_path``; returns the updates that were applied.
+    Only the embedding column changes, and only for the updated ids.  The merged table
+    becomes the table's next version (see ``sources.tables.replace_table``); returns the
+    updates that were applied.
     """
-    products = spark.read.parquet(products_path)
+    products = spark.read.parquet(current_path(spark, products_path))
     updates = cut_lineage(C.embedding_backfill(products.select("id", "name", "embedding"), name_vectors))
-    C.merge_embeddings(products, updates).write.mode("overwrite").parquet(output_path)
+    if not updates.isEmpty():
+        replace_table(C.merge_embeddings(products, updates), products_path)
     return updates
 
 
+def refresh_supplier_catalog(spark: SparkSession, rows: DataFrame, products_path: str, suppliers: DataFrame,
+                             name_vectors: DataFrame, quarantine_path: str) -> DataFrame:
+    """Merge uploaded catalog lines into the products, one row per offer.
+
+    An offer is a supplier, a name and a part number.  A line for a known offer updates
+    its price; other offers are added.  Rejected lines replace those at
+    ``quarantine_path``.  The merged catalog becomes the next version of the table at
+    ``products_path``; returns it without embeddings, with ``change`` for each offer.
+    """
+    products = spark.read.parquet(current_path(spark, products_path))
+    outcome = C.with_load_outcome(C.clean_catalog_rows(rows), suppliers)
+    outcome.where(F.col("outcome") != "loaded").withColumnRenamed("outcome", "reason").drop("reject_reason").write.mode(
+        "overwrite").parquet(quarantine_path)
+    merged = cut_lineage(C.merge_offers(products, outcome.where(F.col("outcome") == "loaded")))
+    known = merged.where(F.col("change") != "new").join(products.select("id", "embedding"), "id")
+    added = C.embed_catalog_rows(merged.where(F.col("change") == "new"), name_vectors)
+    replace_table(known.unionByName(added).select(*C.PRODUCT_COLUMNS), products_path)
+    return merged
+
+
 def append_suppliers(spark: SparkSession, signups: DataFrame, suppliers_path: str) -> DataFrame:
     """Append ready sign-ups to the supplier table; returns them with their new ids."""
     suppliers = spark.read.parquet(suppliers_path)
@@ -121,6 +146,7 @@ def load_supplier_catalog(
     summary_path: str,
     seeds: DataFrame | None = None,
     strict: bool = False,
+    encoder_factory: Callable[[], object] | None = None,
 ) -> DataFrame:
     """Load uploaded catalog lines into products.
 
@@ -128,8 +154,12 @@ def load_supplier_catalog(
     appends the valid ones with new ids and their name vectors, writes rejected
     lines with their reason to ``quarantine_path`` and the outcome counts to
     ``summary_path``.  With ``strict`` any rejected line fails the load before
-    anything is written.  Returns the appended rows.
+    anything is written.  With an encoder, names without a stored vector are encoded.
+    Returns the appended rows.
     """
+    if encoder_factory is not None:
+        names = C.clean_catalog_rows(rows).select(F.col("name").alias("text"))
+        name_vectors = cut_lineage(vectors_for(names, name_vectors, encoder_factory))
     existing = spark.read.parquet(suppliers_path)
     seeded = cut_lineage(C.seed_rows_if_empty(seeds, existing)) if seeds is not None else None
     suppliers = existing.select("id")

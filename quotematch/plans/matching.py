@@ -8,6 +8,8 @@ catalog is ``products`` joined to ``suppliers``; item-name vectors come from
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,3 +263,62 @@ def region_demand_coverage(spark: SparkSession, root: str, params: M.MatchParams
         F.count("_matched").alias("matched"),
         F.max("candidates").alias("eligible_products"),
     )
+
+
+def match_explanations(spark: SparkSession, root: str, params: M.MatchParams = M.MatchParams()) -> DataFrame:
+    """Why each product was ranked: the part-number trigrams it shares with the request, and
+    the tenth in which the similarity of the names lies."""
+    requests, products, suppliers, vectors = _inputs(spark, root)
+    asked = requests.withColumn("asked_part", F.col("part_number"))
+    matches = M.match_items(asked, ["request_id", "asked_part"], products, suppliers, vectors, params)
+    parts = products.select(F.col("id").alias("product_id"), F.col("part_number").alias("offered_part")).dropDuplicates(
+        ["product_id"])
+    shared = F.array_sort(F.array_intersect(trigrams("asked_part"), trigrams("offered_part")))
+    tenth = F.floor(F.col("vector_similarity").cast("decimal(12,9)") * 10)
+    return matches.join(parts, "product_id").select(
+        "request_id", "rank", "product_id", "vector_similarity", "pn_score",
+        F.least(tenth, F.lit(9)).cast("int").alias("cosine_band"),
+        F.coalesce(shared, F.array().cast("array<string>")).alias("shared_trigrams"),
+    )
+
+
+def evaluate_name_matching(
+    spark: SparkSession, root: str, thresholds: tuple[float, ...] = (0.3, 0.4, 0.5, 0.6),
+    params: M.MatchParams = M.MatchParams(),
+) -> DataFrame:
+    """How often names alone lead to the right product, per match threshold.
+
+    Requests whose part number one of their candidates has are matched without it; the
+    part number tells whether a match is right.  The best matches at the lowest threshold
+    include those at the others, so one matching pass serves all.
+    """
+    requests, products, suppliers, vectors = _inputs(spark, root)
+    offers = M.eligible_products(products, suppliers)
+    has_part = F.col("part_number") != ""
+    parts = offers.where(has_part).select(F.col("part_number").alias("answer"), "origin").distinct()
+    region = M.effective_region("delivery_region")
+    # Equal requests are matched once and counted as often as they occur.
+    asked = requests.where(has_part).groupBy("name", F.col("part_number").alias("answer"), region.alias("region")).agg(
+        F.count("*").alias("n"))
+    anywhere = asked.where("region is null").join(parts.select("answer"), "answer", "left_semi")
+    there = asked.where("region is not null").join(parts.withColumnRenamed("origin", "region"), ["answer", "region"], "left_semi")
+    tests = anywhere.unionByName(there)
+    items = tests.select("name", F.lit(None).cast("string").alias("part_number"), F.col("region").alias("delivery_region"),
+                         F.struct("name", "answer", "region").alias("asked"), "n")
+    # Without part numbers a score is the weighted cosine alone.
+    by_name = replace(params, pn_weight=0.0, threshold=min(thresholds))
+    right = F.col("part_number") == F.col("asked.answer")
+    matches = M.match_items(items, ["asked", "n"], products, suppliers, vectors, by_name).join(
+        products.select(F.col("id").alias("product_id"), "part_number").dropDuplicates(["product_id"]), "product_id")
+    best = matches.groupBy("asked", "n").agg(
+        F.max("hybrid_score").alias("answered"),
+        F.max(F.when(right, F.col("hybrid_score"))).alias("hits"),
+        F.max(F.when(right & (F.col("rank") == 1), F.col("hybrid_score"))).alias("first_hits"))
+    levels = F.explode(F.array(*map(F.lit, thresholds))).alias("threshold")
+
+    def reached(score: str):
+        return F.sum(F.when(F.col(score) >= F.col("threshold"), F.col("n"))).alias(score)
+
+    reports = best.select("*", levels).groupBy("threshold").agg(*map(reached, ("answered", "hits", "first_hits")))
+    total = tests.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("requests")).select("requests", levels)
+    return total.join(reports, "threshold", "left").fillna(0).select("threshold", "requests", "answered", "hits", "first_hits")

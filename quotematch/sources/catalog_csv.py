@@ -4,13 +4,12 @@ Uploads differ in their columns (the origin column is optional) and in column
 order, so the files are read with an explicit all-text schema of positional
 cells, header rows included, and each file's first record is used to pick cells
 by name.  Files are read whole (``multiLine``) so quoted cells may hold commas,
-quotes, tabs and line breaks; the physical line number of each record is
-recovered from the line breaks inside earlier records of the same file.
+quotes, tabs and line breaks; such a record counts as one line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,27 +67,19 @@ def raw_catalog_records(spark: SparkSession, root: str | list[str], glob: str =
 def catalog_cells(raw: DataFrame, root: str) -> DataFrame:
     """Data lines of ``raw_catalog_records`` output with cells picked by header name.
 
-    Columns: file_name (path relative to ``root``), line_no (the header is line 1)
+    Columns: file_name (path relative to ``root``), line_no (the header is line 1; a
+    record with line breaks in its cells is one line, and blank lines do not count)
     and the text cells name, part_number, supplier_id, category, origin, price.
     Empty cells read as ''; origin is NULL for files without that column.
     """
     cells = F.array(*[c for c in raw.columns if c != "_path"])
-    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
-    # Line breaks inside a record's cells push the following records down.
-    breaks = F.aggregate(
-        F.transform(cells, lambda c: F.size(F.split(F.coalesce(c, F.lit("")), r"\r\n|\r|\n")) - 1),
-        F.lit(0), lambda acc, x: acc + x,
+    # One task reads a file from start to end, so its records get consecutive numbers.
+    records = raw.select("_path", cells.alias("cells"), F.monotonically_increasing_id().alias("_seq"))
+    header = records.groupBy("_path").agg(F.min(F.struct("_seq", "cells")).alias("_first")).select(
+        "_path", F.col("_first._seq").alias("_start"),
+        F.transform("_first.cells", lambda c: F.lower(py_strip(c))).alias("header"),
     )
-    per_file = Window.partitionBy("_path").orderBy("_seq")
-    records = raw.select(
-        "_path", "_seq", cells.alias("cells"),
-        F.row_number().over(per_file).alias("_rec"),
-        (F.sum(breaks + 1).over(per_file.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
-    header = records.where(F.col("_rec") == 1).select(
-        "_path", F.transform("cells", lambda c: F.lower(py_strip(c))).alias("header")
-    )
-    data = records.where(F.col("_rec") > 1).join(header, "_path")
+    data = records.join(header, "_path").where(F.col("_seq") > F.col("_start"))
 
     def cell(name: str):
         pos = F.array_position("header", name).cast("int")
@@ -99,7 +90,7 @@ def catalog_cells(raw: DataFrame, root: str) -> DataFrame:
 
     return data.select(
         _relative(F.col("_path"), root).alias("file_name"),
-        (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias("line_no"),
+        (F.col("_seq") - F.col("_start") + 1).cast("int").alias("line_no"),
         *[cell(c) for c in CATALOG_COLUMNS],
     )
 

@@ -39,6 +39,31 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete later versions of the table at ``path``, oldest first."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.versions/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the present rows of the table at ``path`` are: its newest complete version."""
+    return (_versions(spark, path) or [path])[-1]
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns its folder.
+
+    A version counts only once it is complete, so a stop at any point leaves readers of
+    ``current_path`` with the old rows or the new ones, and ``df`` may read the table itself.
+    """
+    present = _versions(df.sparkSession, path)
+    number = int(present[-1].rsplit("/", 1)[1]) + 1 if present else 1
+    folder = f"{path.rstrip('/')}.versions/{number:08d}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).products``."""
 
