@@ -1,8 +1,8 @@
 """Secrets in texts: keys and tokens by their form, passwords by what guessing them would cost.
 
-Assigned secrets, access keys and long hexadecimal strings are found by pattern.  Values
-after other words that announce a credential ("login: ...", "the passphrase is ...") are
-secrets only if they are hard to guess.  For that the value is cut into words, dates,
+Assigned secrets, access keys and long hexadecimal strings are found by pattern.  Other values
+after words that announce a credential ("password: ...", "the passphrase is ...") are secrets
+only if they are hard to guess.  For that the value is cut into words, dates,
 repeats, keyboard walks and plain characters, and dynamic programming finds the cut that an
 attacker would guess first.
 """
@@ -22,9 +22,15 @@ ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# The words of ASSIGNED are common in plain prose, so a separator or "is" must follow them, and
+# a plain word after "is" is prose too.  A value in quotes ends where its quotes do.
 ANNOUNCED = re.compile(
-    r"""\b(?:pwd|pass|passphrase|passcode|login|credentials?|auth|private_key)\b["']?(?:\x20+is)?\x20*[:=]?\x20*["']?([!-~]{6,})""",
-    re.IGNORECASE | re.ASCII)
+    r"""(?:\b(?:pwd|pass|passphrase|passcode|login|credentials?|auth|private_key)\b["']?(?:\x20+is)?\x20*[:=]?
+        |(?:password|passwd|secret|token|api_?key)["']?
+         (?:(?:\x20+is)?\x20*[:=]|\x20+is\x20(?!\x20*(?-i:[A-Z]?[a-z]+)[^\w\s]*(?:\s|$))))
+        \x20*["']?+(?!\w*(?:password|passwd|secret|token|api_?key)["']?(?:\x20+is\x20|\x20*[:=]))
+        ((?<=")[!#-~]{6,}|(?<=')[!-&(-~]{6,}|(?<!["'])[!-~]{6,})""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE)
 KINDS = ("assign", "access", "hex")
 # Guesses (as a power of ten) from which a value counts as a secret, not as ordinary text.
 LEAST_GUESSES = 9.0

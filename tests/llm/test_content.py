@@ -96,6 +96,19 @@ def test_guess_cost_knows_words_dates_repeats_and_walks():
     assert [(kind, start, end) for kind, start, end, _ in secret_scan.secrets(login)] == [("password", 7, 19)]
 
 
+@pytest.mark.parametrize("before", ["password: ", "secret=", "the password is ", "DB_PASSWORD='", 'api_key": "', "login password: "])
+def test_passwords_with_symbols_are_found_after_plain_credential_words(before):
+    value = "k7#Vq9!zR2mX"  # made up for the test
+    found = secret_scan.secrets(f"{before}{value} and more")
+    assert [(kind, start, end) for kind, start, end, _ in found] == [("password", len(before), len(before) + len(value))]
+
+
+def test_plain_text_after_credential_words_is_no_secret():
+    # Made up for the test.
+    for text in ("The secret is understanding.", "token distribution, secret relationships", '{"token":"abc","next":"elsewhere"}'):
+        assert secret_scan.secrets(text) == []
+
+
 def test_digests_and_the_next_document(docs, texts, monkeypatch, no_docs):
     monkeypatch.setattr(digests, "ROWS_IN_PART", 5)
     rows = digests.with_next(docs.drop("fingerprint"), ["text"]).collect()
