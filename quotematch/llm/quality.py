@@ -9,6 +9,7 @@ which documents are selected.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,22 +25,33 @@ from quotematch.sources.tables import read_table
 FEATURES = 1 << 20
 # Labelled documents used to fit the model, at most.
 SAMPLE = 10_000
+# Labelled documents that a feature needs to get a weight.
+LEAST_ROWS = 5
+# Letters that words of one family begin with.
+STEM = 5
 ENDS = re.compile(r"^[^\w]+|[^\w]+$")
 REMEMBERED = 300_000
 
 
 def features(text: str) -> set[str]:
-    """Words, the marks around them, and coarse shares of repeated and capital words."""
+    """Words, the marks around them, word families, and coarse shares of repeated and capital words.
+
+    Each form of an inflected or compound word may be rare, so families count too: beginnings
+    shared by at least two distinct words and 1 % of them.
+    """
     tokens = text.split()
     distinct = set(tokens)
     out = {f"repeated {10 * (len(tokens) - len(distinct)) // (len(tokens) + 1)}"}
     out.add(f"capitals {10 * sum(map(str.isupper, distinct)) // (len(distinct) + 1)}")
+    words = set()
     for token in distinct:
         word = ENDS.sub("", token)
-        out.add(word.lower())
+        words.add(word.lower())
         if word != token:
             out.add("marks " + token.replace(word, " ", 1) if word else token)
-    return out
+    families = Counter(word[:STEM] for word in words if len(word) > STEM)
+    out.update(f"family {stem}" for stem, count in families.items() if count >= max(2, 0.01 * len(words)))
+    return out | words
 
 
 def place(feature: str) -> int:
@@ -62,15 +74,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 250, penalty: float = 2e-4) -> OrdinalModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> OrdinalModel:
     """Fit by gradient steps (Adam) on the likelihood of the observed grades.
 
-    Features found in fewer than five rows, or in under 0.2 % of them, get no weight.
+    Features found in fewer than ``LEAST_ROWS`` rows get no weight.  The penalty grows with the
+    size of a weight, not its square: a few telling words then get large weights, which the many
+    ordinary words of a long text don't outweigh.
     """
     best = int(grades.max(initial=1))
     used, column = np.unique(np.concatenate([*rows, np.zeros(0, np.int64)]), return_inverse=True)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.bincount(column, minlength=len(used)) >= max(5, 0.002 * len(rows))
+    common = np.bincount(column, minlength=len(used)) >= LEAST_ROWS
     row, column = row[common[column]], column[common[column]]
     observed = grades[:, None] >= np.arange(1, best + 1)
     # Parameters: weights, the first threshold, and the logarithms of the gaps that follow.
@@ -91,7 +105,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 250, penalty: f
         by_limit = by_limit[:, 1:-1]
         slope = np.zeros_like(values)
         slope[:len(used)] = np.bincount(column, by_limit.sum(axis=1)[row], len(used)) / len(rows)
-        slope[:len(used)] -= penalty * values[:len(used)]
+        slope[:len(used)] -= penalty * values[:len(used)] / (np.abs(values[:len(used)]) + 0.02)
         down = -by_limit.mean(axis=0)
         slope[len(used)] = down.sum()
         slope[len(used) + 1:] = np.cumsum(down[::-1])[::-1][1:] * gaps

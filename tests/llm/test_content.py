@@ -1,8 +1,10 @@
 """Tokenization, sharding, test items, quality, personal data, secrets and digests."""
 
 import os
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from quotematch.llm import contamination, digests, personal_data, pieces, quality, secret_scan, shards
@@ -68,6 +70,30 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert quality.keep_good(docs.where("false"), labels).count() == 0
 
 
+def test_quality_learns_rare_words_and_word_families():
+    # Made-up words: "blorf" is abuse in 6 of 4,000 texts, and so is "grumpf" with ever new endings in 60.
+    rng = random.Random(3)
+
+    def text(*more: str) -> str:
+        return " ".join([*("".join(rng.choices("aeioulnrst", k=rng.randint(2, 4))) for _ in range(60)), *more])
+
+    def abuse() -> list[str]:
+        return ["grumpf" + "".join(rng.choices("aeioulnrst", k=5)) for _ in range(3)]
+
+    def places(words: str) -> np.ndarray:
+        return np.array(sorted({quality.place(f) for f in quality.features(words)}))
+
+    texts = [text("blorf") for _ in range(6)] + [text(*abuse()) for _ in range(60)] + [text() for _ in range(3934)]
+    model = quality.fit([places(t) for t in texts], np.array([1] * 66 + [2] * 3934))
+
+    def best_chance(words: str) -> float:
+        return model.reach(np.array([model.weights[places(words)].sum()]))[0, -1]
+
+    assert sum(best_chance(text(*abuse())) < 0.5 for _ in range(20)) >= 18
+    assert model.weights[quality.place("blorf")] < -1
+    assert all(best_chance(text()) > 0.5 for _ in range(20))
+
+
 def test_personal_data(spark):
     # All made up for the test.
     text = "é🙂 a.b@c.example call 4111-1111 1111-1111, 10.0.0.300 10.0.0.30 +1 (555) 010-0199; call me at 555-010-1999, order 555-010-1998"
