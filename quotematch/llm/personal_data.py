@@ -33,7 +33,7 @@ PROPOSED = {
     "written_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\x20?[(\[]?\bat\b[)\]]?\x20?[a-z0-9-]{1,64}+\x20?[(\[]?\bdot\b[)\]]?\x20?[a-z]{2,10}",
 }
 KINDS = (*STRICT, *PROPOSED)
-# Characters before a span that the trees see.
+# Characters before a span that the trees see, earlier matches of its kind left out.
 CONTEXT = 24
 PERSONAL_WORDS = r"(?i)\b(?:call|phone|tel|mobile|cell|fax|contact|reach|mail|write|ssn|social|security|passport|identity|born|patient)\b"
 OTHER_WORDS = r"(?i)\b(?:order|invoice|item|part|model|version|ref|number of|total|price|page|meet|look|tracking|serial|isbn)\b"
@@ -48,7 +48,11 @@ LEAST_PRECISION = 0.95
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of ``pattern``, from left to right, as an array of spans."""
+    """All matches of ``pattern``, from left to right, as an array of spans.
+
+    A match without announcing words since the previous one, as in a list of numbers, also has
+    the words before that one as its context.
+    """
     found = F.arrays_zip(*(
         F.regexp_extract_all(text, F.lit(rf"\G((?s:.)*?)({pattern})"), F.lit(group)).alias(name)
         for group, name in ((1, "gap"), (2, "hit"))))
@@ -57,8 +61,12 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     def add(state: Column, match: Column) -> Column:
         start = state["at"] + F.char_length(match["gap"])
         end = start + F.char_length(match["hit"])
+        near = F.right(match["gap"], F.lit(CONTEXT))
+        earlier = F.coalesce(F.try_element_at(state["spans"], F.lit(-1))["before"], F.lit(""))
+        before = F.when(near.rlike(PERSONAL_WORDS) | near.rlike(OTHER_WORDS), near).otherwise(
+            F.right(F.concat(earlier, near), F.lit(CONTEXT)))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), match["hit"].alias("hit"),
-                        F.right(match["gap"], F.lit(CONTEXT)).alias("before")).cast(SPAN)
+                        before.alias("before")).cast(SPAN)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))

@@ -105,6 +105,15 @@ def test_personal_data(spark):
     assert (2, 0) in rows and (3, 0) in rows
 
 
+def test_all_numbers_of_a_list_are_personal_data(spark):
+    # Made up for the test.
+    texts = ["call 415-555-1234 or 415-555-9876, 415-555-2345 and 415-555-8765", "order 415-555-1234 or 415-555-9876",
+             "call 415-555-1234 order 415-555-9876"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.start for s in r.personal_data if s.kind == "local_phone"] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: [5, 21, 35, 52], 1: [], 2: [5]}
+
+
 def test_secrets(docs, texts, no_docs):
     found = {r.doc_id: r.secrets for r in secret_scan.find_secrets(docs).collect()}
     assert {i for i, s in found.items() if s} == {42}
