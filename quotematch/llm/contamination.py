@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +43,35 @@ def shingles(tokens: list[str], size: int) -> set[tuple[str, ...]]:
     return set(zip(*(tokens[i:] for i in range(size)), strict=False))
 
 
+class ItemCounts(NamedTuple):
+    """What scores need to know of all items: how many have words, their mean and largest
+    number of words, and in how many of them each word is."""
+
+    items: int
+    mean_length: float
+    longest: int
+    found: dict[str, int]
+
+
 class ItemIndex:
-    """Inverted index of test items; ``share`` of an item's own score is its threshold."""
+    """Inverted index of test items; ``share`` of an item's own score is its threshold.
 
-    def __init__(self, items: list[tuple[int, str]], share: float):
+    If ``items`` are one group of many, ``counts`` has the counts over all groups, so that
+    scores don't depend on the grouping.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], share: float, counts: ItemCounts | None = None):
         split = [(item, *question_and_answer(text)) for item, text in items]
         self.items = [(item, question, answer) for item, question, answer in split if question or answer]
         texts = [Counter(question + answer) for _, question, answer in self.items]
         lengths = np.array([sum(text.values()) for text in texts], float)
-        found = Counter(word for text in texts for word in text)
-        self.terms = {word: i for i, word in enumerate(found)}
-        idf = {word: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for word, n in found.items()}
+        if counts is None:
+            found = Counter(word for text in texts for word in text)
+            counts = ItemCounts(len(texts), lengths.mean() if texts else 0.0, int(lengths.max(initial=0)), found)
+        self.terms = {word: i for i, word in enumerate(counts.found)}
+        idf = {word: np.log(1 + (counts.items - n + 0.5) / (n + 0.5)) for word, n in counts.found.items()}
         postings = sorted(
-            (self.terms[word], i, idf[word] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[i] / lengths.mean())))
+            (self.terms[word], i, idf[word] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[i] / counts.mean_length)))
             for i, text in enumerate(texts) for word, n in text.items())
         term, item, self.weight = (np.array(column) for column in zip(*postings, strict=True)) if postings else (np.zeros(0, int),) * 3
         self.item = item
@@ -68,7 +85,7 @@ class ItemIndex:
         self.block_first = np.searchsorted(cells[0], np.arange(len(self.terms) + 1))
         self.blocks = -(-len(texts) // BLOCK_ITEMS)
         self.block_threshold = np.array([self.threshold[i:i + BLOCK_ITEMS].min() for i in range(0, len(texts), BLOCK_ITEMS)])
-        self.step = max([PASSAGE_WORDS // 2, *lengths.astype(int)])
+        self.step = max(PASSAGE_WORDS // 2, counts.longest)
 
     def search(self, tokens: list[str]) -> dict[int, float]:
         """Best score over the document's passages of each item that reaches its threshold."""
@@ -105,6 +122,23 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words(" ".join(question)), words(answer)
 
 
+def count_words(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts over all items, in one row, and for each word its number of items and its groups.
+
+    ``texts`` has ``text`` and the number of its ``group``.
+    """
+
+    @F.arrow_udf("array<string>")
+    def item_words(texts: pa.Array) -> pa.Array:
+        return pa.array((sum(question_and_answer(t.as_py()), []) for t in texts), pa.list_(pa.string()))
+
+    split = texts.select("group", item_words("text").alias("words")).where(F.size("words") > 0)
+    totals = split.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words")))
+    found = split.select("group", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), F.collect_set("group").alias("groups"))
+    return totals, found
+
+
 def overlap(part: list[str], tokens: list[str]) -> float:
     """Share of the part's shingles that are in the document; 1 for a part without words."""
     size = min(SHINGLE_WORDS, len(part))
@@ -125,16 +159,24 @@ def find_test_items(docs: DataFrame, items: DataFrame, share: float = 0.6, least
     spark = docs.sparkSession
     texts = items.select("item_id", text_or_empty().alias("text"))
     passes = max(1, -(-texts.count() // PASS_ITEMS))
+    texts = texts.withColumn("group", F.pmod(F.xxhash64("text"), F.lit(passes)))
+    if passes > 1:
+        totals, found = count_words(texts)
+        total, found = totals.first(), found.cache()
     result = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
     def one_pass(k: int) -> DataFrame:
-        group = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        shared = spark.sparkContext.broadcast([tuple(row) for row in group])
+        group = [tuple(row) for row in texts.where(F.col("group") == k).select("item_id", "text").collect()]
+        counts = None
+        if passes > 1 and total[0]:
+            own = found.where(F.array_contains("groups", F.lit(k).cast("long"))).select("word", "n")
+            counts = ItemCounts(*total, dict(map(tuple, own.collect())))
+        shared = spark.sparkContext.broadcast((group, counts))
         indexes: list[ItemIndex] = []  # one for each Python worker, made on first use
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not indexes:
-                indexes.append(ItemIndex(shared.value, share))
+                indexes.append(ItemIndex(shared.value[0], share, shared.value[1]))
             own = indexes[0]
             for batch in slices(batches):
                 rows = []
@@ -153,7 +195,10 @@ def find_test_items(docs: DataFrame, items: DataFrame, share: float = 0.6, least
 
         return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(search, result)
 
-    return reduce(DataFrame.unionAll, map(one_pass, range(passes)))
+    searches = [one_pass(k) for k in range(passes)]
+    if passes > 1:
+        found.unpersist()
+    return reduce(DataFrame.unionAll, searches)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

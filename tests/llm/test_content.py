@@ -60,6 +60,20 @@ def test_test_items_are_found_whole_and_only_then(docs, spark, texts):
     assert contamination.find_test_items(corpus, items.where("false")).count() == 0
 
 
+def test_scores_do_not_depend_on_the_grouping_of_items(spark, monkeypatch):
+    # Made-up items; each is in the document word by word.
+    texts = [f"Which of the {n} old boats is the {n} one here{' by the long grey pier' * n}? The {n}th is it." for n in range(9)]
+    items = spark.createDataFrame([*enumerate(texts), (9, ""), (10, None)], "item_id long, text string")
+    corpus = spark.createDataFrame([(1, " ".join(texts)), (2, texts[3])], "doc_id long, text string")
+
+    def scores() -> dict[tuple[int, int], float]:
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in contamination.find_test_items(corpus, items).collect()}
+
+    together = scores()
+    monkeypatch.setattr(contamination, "PASS_ITEMS", 3)
+    assert len(together) >= 10 and scores() == together
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
