@@ -1,7 +1,9 @@
 import datetime as dt
 import glob
 import os
+import weakref
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quotematch.operators import mail as ML
@@ -73,3 +75,27 @@ def test_catalog_load_can_stop_anywhere(spark, scratch):
     # Another load took id 8 after the rows were staged.
     second = products("taken", old, (8, "Other", "O-2", "Tools", None, 1, 1.0, None))
     assert load(second, "quarantine") == ([(7, "Old"), (8, "Other"), (9, "Pump")], 1)
+
+
+def test_rows_of_one_key_are_not_held_together():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists = value[0]
+
+    made, most = [], 0
+
+    def batches():
+        nonlocal most
+        for day in (5, 3, 1, 4, 2, 6):
+            rows = pd.DataFrame({"message_id": "k", "source": [f"b{day}", f"a{day}"], "mailbox": "m", "arrival_ts": pd.Timestamp(2024, 1, day)})
+            made.append(weakref.ref(rows))
+            most = max(most, sum(ref() is not None for ref in made))
+            yield rows
+            del rows
+
+    state = State()
+    (first,) = SM._first_seen(("k",), batches(), state)
+    assert first["source"].tolist() == ["a1"] and state.exists
+    assert most <= 3
