@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,18 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
+def per_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once in each Python worker and kept for its later tasks.
+
+    For vocabularies and caches that take long to build.  ``name`` must tell apart things
+    made from different inputs.
+    """
+    kept = vars(sys.modules.setdefault("quotematch_worker", types.ModuleType("quotematch_worker")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def unused(docs: DataFrame, name: str) -> str:
     """A column name that ``docs`` does not have, for a column that only a job needs."""
     taken = {c.lower() for c in docs.columns}
