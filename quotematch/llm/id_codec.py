@@ -27,10 +27,11 @@ LANES = 2048
 # Slots that hold guesses of order 1 and order 2, for each block; all lanes together fit a
 # processor cache.
 SLOTS_1, SLOTS_2 = 1 << 8, 1 << 9
-# A guess has a strength of two bits; two strengths, and whether the guesses agree, make a state.
-STRENGTH, STATES = 3, 32
+# A guess is kept as the id and four bits below it: two for its strength, which rises from 0 to
+# 3 while the guess holds, and two left empty for the strength of the other order's guess.
+BELOW, STATES = 4, 16
 # Parts of the probability: of the guesses, and of order 0 within what they leave.
-GUESS_BITS, SHARE_BITS = 12, 18
+GUESS_BITS, SHARE_BITS = 12, 17
 ALL = 1 << GUESS_BITS
 CODE_BITS = np.uint64(GUESS_BITS + SHARE_BITS)
 # Chances that a guess of each strength holds, of 2**16, before any has been seen.
@@ -53,7 +54,7 @@ class Shares:
         self.width = np.zeros(len(counts), np.int64)
         self.width[present] = np.diff(ends, prepend=0)
         self.start = np.cumsum(self.width) - self.width
-        self.id_at = np.repeat(np.arange(len(counts)), self.width)
+        self.id_at = np.repeat(np.arange(len(counts), dtype=np.int32), self.width)
 
 
 class Mixer:
@@ -63,9 +64,8 @@ class Mixer:
         lane = np.arange(lanes)
         self.table_1, self.table_2 = np.zeros(lanes * SLOTS_1, np.int32), np.zeros(lanes * SLOTS_2, np.int32)
         self.first_1, self.first_2, self.first_state = lane * SLOTS_1, lane * SLOTS_2, lane * STATES
-        strong_2, strong_1, agree = (np.arange(STATES) >> 2 & 3), (np.arange(STATES) & 3), np.arange(STATES) >> 4
         # Both guesses' chances in one number, order 2 above order 1.
-        self.chances = np.tile(FIRST_CHANCES[strong_2] << 32 | np.where(agree, 0, FIRST_CHANCES[strong_1] // 4), lanes)
+        self.chances = np.tile((FIRST_CHANCES[:, None] << 32 | FIRST_CHANCES // 4).ravel(), lanes)
         self.last = self.mixed = np.zeros(lanes, np.int64)
 
     def predict(self) -> None:
@@ -73,8 +73,8 @@ class Mixer:
         self.slot_1 = self.first_1 + (self.last * 40503 >> 5 & SLOTS_1 - 1)
         self.slot_2 = self.first_2 + ((self.last * 40503 ^ self.mixed) >> 4 & SLOTS_2 - 1)
         self.known_1, self.known_2 = self.table_1.take(self.slot_1), self.table_2.take(self.slot_2)
-        self.guess_1, self.guess_2 = self.known_1 >> 2, self.known_2 >> 2
-        self.state = self.first_state + ((self.known_2 & 3) << 2 | self.known_1 & 3 | (self.guess_1 == self.guess_2) << 4)
+        self.guess_1, self.guess_2 = self.known_1 >> BELOW, self.known_2 >> BELOW
+        self.state = self.first_state + ((self.known_1 | self.known_2) & STATES - 1)
         self.held = self.chances.take(self.state)
         self.part_2 = (self.held >> 36) + 1
         self.both = self.part_2 + ((self.held & 0xFFFFFFFF) >> 4) + 1
@@ -83,10 +83,10 @@ class Mixer:
         """Take in the ids that came; ``is_2`` and ``is_1`` tell whose guess was used."""
         moved = self.held - (self.held >> 5 & 0x7FF000007FF)
         self.chances[self.state] = moved + is_2 * (2_000 << 32) + is_1 * 2_000
-        fresh = ids << 2
+        fresh = ids << BELOW
         # A guess that held grows stronger; any other gives way.
-        self.table_1[self.slot_1] = np.where(self.guess_1 == ids, np.minimum(self.known_1 + 1, fresh + STRENGTH), fresh)
-        self.table_2[self.slot_2] = np.where(is_2, np.minimum(self.known_2 + 1, fresh + STRENGTH), fresh)
+        self.table_1[self.slot_1] = np.where(self.guess_1 == ids, np.minimum(self.known_1 + 1, fresh + 3), fresh)
+        self.table_2[self.slot_2] = np.where(is_2, np.minimum(self.known_2 + 4, fresh + 12), fresh)
         self.last, self.mixed = ids, self.last * 60493
 
 

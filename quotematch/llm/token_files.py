@@ -32,7 +32,7 @@ from quotematch.llm.word_ids import LowerCaseEncoder
 from quotematch.session import work_dir
 
 # Ids at which a row is full.  A longer document has a row of its own.
-ROW_IDS = 2 * LANES * BLOCK_IDS
+ROW_IDS = LANES * BLOCK_IDS
 ROW = ("part int, before long, doc_ids array<long>, lengths array<long>, used array<int>, counts array<long>, blocks array<binary>")
 ROW_ARROW = pa.schema([
     ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),

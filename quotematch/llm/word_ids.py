@@ -7,31 +7,50 @@ is encoded once, and a text's ids are those of its words, one after another.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 
 # Characters of words that are remembered at a time, and the longest word worth it.
-REMEMBERED_CHARS, LONGEST_WORD = 4_000_000, 40
-# A word of Latin letters with punctuation after it.  Its letters and its punctuation are
-# always encoded apart, and its normal form is the lower-case one.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+REMEMBERED_CHARS, LONGEST_WORD = 6_000_000, 40
+# Words that the tokenizer only spells in bytes and merges: lower-case Latin letters alone, or
+# signs alone.  And words that are such letters and signs one after the other.
+PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+# Latin-1 characters of plain text: letters, digits, white space and stops.  Stops beside each
+# other would have to stay together.
+PLAIN_CHARACTERS = bytes(i for i in range(256) if chr(i).isalnum() and chr(i) not in "ªºµ¹²³¼½¾") + b" \n.,"
+STOPS_TOGETHER = ("..", ".,", ",.", ",,")
+
+
+def is_plain(text: str) -> bool:
+    """Whether lower-casing the text and cutting off its stops leaves its ids as they are."""
+    try:
+        odd = text.encode("latin-1").translate(None, PLAIN_CHARACTERS)
+    except UnicodeEncodeError:
+        return False
+    return not odd and not any(stops in text for stops in STOPS_TOGETHER)
 
 
 class Remembered:
     """What ``make`` returns for a string, kept for strings that keep coming.
 
     There are two tables.  When the first is full it takes the place of the second, whose
-    strings are forgotten unless they have come again in the meantime.
+    strings are forgotten unless they have come again in the meantime.  ``chars`` is the room
+    in each.
     """
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], Any], chars: int = REMEMBERED_CHARS):
         self.make = make
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-        self.room = REMEMBERED_CHARS
+        self.new: dict[str, Any] = {}
+        self.old: dict[str, Any] = {}
+        self.room = self.chars = chars
 
-    def __call__(self, word: str) -> bytes:
+    def __call__(self, word: str) -> Any:
         found = self.new.get(word)
         if found is None:
             found = self.old.get(word)
@@ -41,10 +60,10 @@ class Remembered:
                 self.new[word] = found
                 self.room -= len(word)
                 if self.room < 0:
-                    self.old, self.new, self.room = self.new, {}, REMEMBERED_CHARS
+                    self.old, self.new, self.room = self.new, {}, self.chars
         return found
 
-    def all(self, words: list[str]) -> list[bytes]:
+    def all(self, words: list[str]) -> list[Any]:
         """What belongs to each of the words."""
         found = list(map(self.new.get, words))
         at = -1
@@ -67,22 +86,21 @@ class LowerCaseEncoder:
         self.model = self.tokenizer.model
         self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words = Remembered(self.word)
-        self.runs = Remembered(self.run)
-
-    def run(self, run: str) -> bytes:
-        """Ids of letters alone or punctuation alone."""
-        if not run:
-            return b""
-        if not run.isascii():
-            run = self.spelled.pre_tokenize_str(run)[0][0]
-        return np.array([token.id for token in self.model.tokenize(run)], "<u4").tobytes()
+        self.words.new[""] = b""
 
     def word(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if plain:
-            return self.runs(plain[1].lower()) + self.runs(plain[2])
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        """Ids of one word.  The tokenizer's model alone does for plain ones."""
+        if not PLAIN_WORD.fullmatch(word):
+            parts = LETTERS_AND_SIGNS.fullmatch(word)
+            if parts:
+                return self.words(parts[1].lower()) + self.words(parts[2])
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not word.isascii():
+            word = self.spelled.pre_tokenize_str(word)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian unsigned 32-bit integers."""
+        if is_plain(text):
+            text = text.lower().replace(",", " ,").replace(".", " .")
         return b"".join(self.words.all(text.replace("\n", " ").split(" ")))
