@@ -18,7 +18,8 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.llm.documents import per_worker, read_documents, slices, stored, text_or_empty
-from quotematch.llm.pieces import LETTERS_OR_OTHERS, SPACE, PieceEncoder
 from quotematch.llm.word_ids import Remembered
 
+SPACE = "▁"
 # Links at which a chunk is full, and the most documents in one.
 CHUNK_LINKS, CHUNK_DOCS = 6_000_000, 1 << 19
 # Characters of words that a task remembers.
@@ -42,7 +43,9 @@ ODD_SPACE = regex.compile(r"\s\s|^\s|\s$|[^\S \n]")
 # With only these characters, and no stop after a space or another stop, stops stand alone.
 PLAIN_CHARACTERS = bytes(i for i in range(256) if chr(i).isalpha() and chr(i) not in "ªºµ") + b" \n.,"
 STOPS_TOGETHER = ("..", ".,", ",.", ",,", " .", " ,")
+# Letters, and letters with signs after them; both tokenizers keep the two apart.
 PLAIN_WORD = regex.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LETTERS_AND_SIGNS = regex.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 PER_DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 CHUNK = pa.schema([
@@ -59,19 +62,29 @@ class Aligner:
     """Links the tokens of texts; ``definition`` is A's JSON text and ``model`` B's serialized bytes."""
 
     def __init__(self, definition: str, model: bytes):
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
         self.merge = self.a.model
         self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.b = PieceEncoder(model)
-        if max(self.a.get_vocab_size(), len(self.b.texts)) > ID_LIMIT:
+        self.b = SentencePieceProcessor(model_proto=model)
+        self.pieces = [self.piece(i) for i in range(self.b.piece_size())]
+        self.sizes = list(map(len, self.pieces))
+        if max(self.a.get_vocab_size(), len(self.pieces)) > ID_LIMIT:
             raise ValueError(f"ids of {ID_LIMIT} and more have no room in a link")
-        if any("\n" in piece for piece in self.b.ids):
-            raise ValueError("a piece holds a line end")
+        if sum(b"\n" in piece for piece in self.pieces) > 1:
+            raise ValueError("a piece holds more than a line end")
         self.words = Remembered(self.word, REMEMBERED_CHARS)
 
+    def piece(self, i: int) -> bytes:
+        """The bytes that B's id stands for."""
+        if self.b.is_control(i) or self.b.is_unknown(i):
+            return b""
+        piece = self.b.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
+
     def word(self, word: str) -> tuple[bytes, str, int]:
         """Links, groups and token numbers of a word with the space before it, if it has one."""
         if PLAIN_WORD.fullmatch(word):
@@ -80,11 +93,12 @@ class Aligner:
                 spelled = self.spelled.pre_tokenize_str(word)[0][0]
             a = [(token.id, len(token.value)) for token in self.merge.tokenize(spelled)]
         else:
+            parts = LETTERS_AND_SIGNS.fullmatch(word)
+            if parts:
+                return self.together(parts.groups())
             a = self.encode_a(word)
-        runs = LETTERS_OR_OTHERS.findall(word.removeprefix(" "))
-        if word[0] == " ":
-            runs[:1] = [SPACE + "".join(runs[:1])]
-        return self.linked(a, [i for run in runs for i in self.b.run(run)])
+        # B puts a space before a text.  A line end keeps it away from a word that has none.
+        return self.linked(a, self.b.encode(word[1:]) if word[0] == " " else self.b.encode("\n" + word)[2:])
 
     def encode_a(self, text: str) -> list[tuple[int, int]]:
         """A's ids and the number of bytes of each."""
@@ -94,8 +108,8 @@ class Aligner:
     def linked(self, a: list[tuple[int, int]], b: list[int]) -> tuple[bytes, str, int]:
         """Links as 64-bit numbers, groups as text, and the numbers of A and B tokens in one."""
         links, groups, i, j = [], [], 0, 0
-        (id_a, end_a), id_b = a[0], b[0]
-        end_b = len(self.b.texts[id_b])
+        (id_a, end_a), id_b, sizes = a[0], b[0], self.sizes
+        end_b = sizes[id_b]
         left, right = str(id_a), str(id_b)
         while True:
             links.append(id_a << A_SHIFT | id_b << B_SHIFT)
@@ -109,7 +123,7 @@ class Aligner:
             if ahead >= 0:
                 j += 1
                 id_b = b[j]
-                end_b += len(self.b.texts[id_b])
+                end_b += sizes[id_b]
             if ahead == 0:
                 groups.append(f"{left}|{right}")
                 left, right = str(id_a), str(id_b)
@@ -118,16 +132,16 @@ class Aligner:
             else:
                 right += f",{id_b}"
         groups.append(f"{left}|{right}")
-        return np.array(links, np.int64).tobytes(), ";".join(groups), len(a) | len(b) << 32
+        return array("q", links).tobytes(), ";".join(groups), len(a) | len(b) << 32
 
     def text(self, text: str) -> tuple[bytes, str, int]:
         """Links, groups and token numbers of a text; nothing if a tokenizer loses bytes of it."""
         if not text:
             return b"", "", 0
         if SPACE in text or ODD_SPACE.search(text):
-            a, b = self.encode_a(" " + text), self.b.encode(text).tolist()
+            a, b = self.encode_a(" " + text), self.b.encode(text)
             whole = b" " + text.encode()
-            if sum(size for _, size in a) != len(whole) or b"".join(self.b.texts[i] for i in b) != whole:
+            if sum(size for _, size in a) != len(whole) or b"".join(map(self.pieces.__getitem__, b)) != whole:
                 return b"", "", 0
             return self.linked(a, b)
         if self.is_plain(text):
@@ -136,7 +150,7 @@ class Aligner:
             return self.together(regex.findall(r" [^ \n]*|\n|[^ \n]+", " " + text))
         return self.together(list(filter(None, ("\0 " + text.replace("\n", "\0\n\0").replace(" ", "\0 ")).split("\0"))))
 
-    def together(self, words: list[str]) -> tuple[bytes, str, int]:
+    def together(self, words: Sequence[str]) -> tuple[bytes, str, int]:
         links, groups, tokens = zip(*self.words.all(words), strict=True)
         return b"".join(links), ";".join(groups), sum(tokens)
 
