@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from quotematch.llm.documents import read_documents, text_or_empty
+from quotematch.llm.documents import read_documents, text_or_empty, unused
 
 BUCKETS = 256
 # Places of a triplet's bytes in the window.
@@ -76,35 +76,35 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     from pyspark.ml.feature import Bucketizer
 
-    order = docs.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("_order"))
-    rows = order.count()
+    number, part, place, head, before = (unused(docs, name) for name in ("_number", "_part", "_place", "_head", "_before"))
+    # Doubles only tell the ranges apart; ids that share one stay together.
+    numbered = docs.withColumn(number, F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    rows = docs.select("doc_id").count()
     parts = min(MOST_PARTS, 1 + rows // ROWS_IN_PART)
     shares = [i / parts for i in range(1, parts)]
-    cuts = order.where(F.col("_order") > -math.inf).approxQuantile("_order", shares, 0.1 / parts) if shares else []
+    cuts = numbered.where("doc_id IS NOT NULL").approxQuantile(number, shares, 0.1 / parts) if shares else []
     cuts = [-math.inf, *sorted({cut for cut in cuts if cut > -math.inf}), math.inf]
-
-    def ranged(df: DataFrame) -> DataFrame:
-        filled = df.withColumn("_order", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
-        if len(cuts) == 2:
-            return filled.withColumn("_part", F.lit(0.0))
-        return Bucketizer(splits=cuts, inputCol="_order", outputCol="_part").transform(filled)
+    if len(cuts) == 2:
+        ranged = numbered.withColumn(part, F.lit(0.0))
+    else:
+        ranged = Bucketizer(splits=cuts, inputCol=number, outputCol=part).transform(numbered)
 
     # One row for each range: its largest id, and the range before it, which needs that row too.
-    heads = sorted(ranged(docs.select("doc_id")).groupBy("_part").agg(F.max("_order")).collect(), reverse=True)
-    before = [(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)]
-    lookahead = docs.sparkSession.createDataFrame(before, "_head double, _before double")
+    heads = [tuple(row) for row in ranged.groupBy(part).agg(F.max("doc_id")).orderBy(F.desc(part)).collect()]
+    lookahead = docs.sparkSession.createDataFrame(
+        [(largest, heads[i - 1][0]) for i, (_, largest) in enumerate(heads)], f"{head} long, {before} double")
     parts_of = F.array(
-        F.struct(F.lit(False).alias("ahead"), F.col("_part").alias("part")),
-        F.struct(F.lit(True).alias("ahead"), F.col("_before").alias("part")))
+        F.struct(F.lit(False).alias("ahead"), F.col(part).alias("part")),
+        F.struct(F.lit(True).alias("ahead"), F.col(before).alias("part")))
     placed = (
-        ranged(docs).join(F.broadcast(lookahead), F.col("_order") == F.col("_head"), "left")
-        .withColumn("_place", F.explode(F.filter(parts_of, lambda p: p["part"].isNotNull())))
-        .select(*docs.columns, "_order", "_place")
+        ranged.join(F.broadcast(lookahead), F.col("doc_id").eqNullSafe(F.col(head)), "left")
+        .withColumn(place, F.explode(F.filter(parts_of, lambda p: p["part"].isNotNull())))
+        .select(*docs.columns, place)
     )
-    following = Window.partitionBy("_place.part").orderBy("_place.ahead", F.desc("_order"))
+    following = Window.partitionBy(f"{place}.part").orderBy(f"{place}.ahead", F.desc("doc_id"))
     return (
         placed.withColumns({f"next_{c}": F.lead(c).over(following) for c in columns})
-        .where(~F.col("_place.ahead")).drop("_order", "_place")
+        .where(~F.col(f"{place}.ahead")).drop(place)
     )
 
 
