@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector, vector_key
 from quotematch.operators.similarity import BEST_BLOCK_ROWS, DEFAULT_BLOCK_ROWS, best_pair_scores, cosine_pairs
+from quotematch.operators.vector_groups import VectorGroups
 
 QUERY_KEY = ["q_name", "q_part_number", "q_region"]
 
@@ -267,19 +268,30 @@ def region_candidate_counts(items: DataFrame, item_keys: list[str], products: Da
     return joined.select(*item_keys, F.coalesce(F.col("candidates"), F.lit(0)).cast("long").alias("candidates"))
 
 
+def _names_and_vectors(items: DataFrame, products: DataFrame, name_vectors: DataFrame, block_rows: int):
+    """Vectors of the items' names, the products with a vector, and the groups of their vectors."""
+    names = name_vectors_for(items.select(F.col("name").alias("q_name")), name_vectors).select(F.col("q_name").alias("key"), "vec")
+    prods = products.where(is_usable_vector("embedding")).select(
+        F.col("id").alias("product_id"), vector_key("embedding").alias("vid"), "embedding")
+    vectors = prods.groupBy(F.col("vid").alias("key")).agg(F.first("embedding").alias("vec"))
+    return names, prods, VectorGroups(vectors, block_rows)
+
+
+def cosine_effort(
+    items: DataFrame, products: DataFrame, name_vectors: DataFrame, min_cosine: float, block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Which share of all pairs of vectors ``cosine_matches`` compares; see ``VectorGroups.effort``."""
+    names, _, groups = _names_and_vectors(items, products, name_vectors, block_rows)
+    return groups.effort(names, min_cosine)
+
+
 def cosine_matches(
     items: DataFrame, item_keys: list[str], products: DataFrame, name_vectors: DataFrame,
     min_cosine: float, block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Exact cosine similarity join of item names against product embeddings."""
-    names = items.select(F.col("name").alias("q_name"))
-    qvec = name_vectors_for(names, name_vectors)
-    prods = products.where(is_usable_vector("embedding")).select(
-        F.col("id").alias("product_id"), vector_key("embedding").alias("vid"), "embedding"
-    )
-    pvec = prods.groupBy("vid").agg(F.first("embedding").alias("vec")).withColumnRenamed("vid", "key")
-    pairs = cosine_pairs(qvec.select(F.col("q_name").alias("key"), "vec"), pvec, min_cosine, block_rows,
-                         left_rows=names.distinct().count(), right_rows=products.count())
+    names, prods, groups = _names_and_vectors(items, products, name_vectors, block_rows)
+    pairs = groups.pairs(names, min_cosine, left_rows=items.count())
     pairs = pairs.select(F.col("lkey").alias("name"), F.col("rkey").alias("vid"), "cosine")
     return (
         items.select(*item_keys, "name")

@@ -51,7 +51,9 @@ def _blocks(df: DataFrame, rows: int | None, block_rows: int) -> int:
     return max(1, math.ceil(rows / block_rows))
 
 
-def _cosine_block(min_cosine: float | None):
+def cosine_block(min_cosine: float | None):
+    """A function that gives the pairs of two pandas tables (key, vec) with at least that cosine."""
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"lkey": pd.Series(dtype=object), "rkey": pd.Series(dtype=object),
                               "cosine": pd.Series(dtype="float64")})
@@ -126,7 +128,7 @@ def cosine_pairs(
         T.StructField("rkey", rkey_type),
         T.StructField("cosine", T.DoubleType()),
     ])
-    fn = _cosine_block(min_cosine)
+    fn = cosine_block(min_cosine)
     return (
         lrep.groupBy("lb", "rb")
         .cogroup(rrep.groupBy("lb", "rb"))

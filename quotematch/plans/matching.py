@@ -53,6 +53,12 @@ def cosine_join(spark: SparkSession, root: str, min_cosine: float = 0.9) -> Data
     return M.cosine_matches(requests, ["request_id"], products, vectors, min_cosine)
 
 
+def cosine_join_effort(spark: SparkSession, root: str, min_cosine: float = 0.9) -> DataFrame:
+    """How many pairs of vectors ``cosine_join`` compares, and their share of all pairs."""
+    requests, products, _, vectors = _inputs(spark, root)
+    return M.cosine_effort(requests, products, vectors, min_cosine)
+
+
 def part_number_join(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
     """Fuzzy join of request part numbers to catalog part numbers by trigram similarity."""
     requests, products, _, _ = _inputs(spark, root)
