@@ -22,5 +22,6 @@ def is_zero_vector(c) -> Column:
 
 
 def vector_key(c) -> Column:
-    """64-bit content hash of a vector, used to score each distinct vector once."""
-    return F.xxhash64(_col(c))
+    """128-bit content hash of a vector (hex), used to score each distinct vector once."""
+    v = _col(c)
+    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), v)), 16, "0") for seed in (1, 2)))

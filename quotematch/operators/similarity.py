@@ -136,6 +136,21 @@ def cosine_pairs(
     )
 
 
+def prefix_grams(grams: DataFrame, frequency: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest trigrams of each text, of which two texts this similar share one at least.
+
+    ``grams`` has ``text``, its number of trigrams ``n`` and each ``gram``; ``frequency`` has
+    the ``freq`` of every ``gram``, the same for all texts that are to meet.
+    """
+    order = Window.partitionBy("text").orderBy("freq", "gram")
+    # The product can come out a little above a whole number; that must not shorten the prefix.
+    length = F.col("n") - F.ceil(F.col("n") * F.lit(min_similarity) - F.lit(1e-9)) + 1
+    return (
+        grams.join(frequency, "gram").withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= length)
+        .select("text", "gram")
+    )
+
+
 def trigram_pairs(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
     """All (left text, right text) pairs with trigram similarity >= ``min_similarity``.
 
@@ -154,20 +169,9 @@ def trigram_pairs(left: DataFrame, right: DataFrame, min_similarity: float) -> D
     rgrams = rsets.select("text", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     freq = lgrams.select("gram").unionAll(rgrams.select("gram")).groupBy("gram").agg(F.count("*").alias("freq"))
 
-    def prefixes(grams: DataFrame) -> DataFrame:
-        order = Window.partitionBy("text").orderBy("freq", "gram")
-        # The product can come out a little above a whole number; that must not shorten the prefix.
-        plen = F.col("n") - F.ceil(F.col("n") * F.lit(min_similarity) - F.lit(1e-9)) + 1
-        return (
-            grams.join(freq, "gram")
-            .withColumn("pos", F.row_number().over(order))
-            .where(F.col("pos") <= plen)
-            .select("text", "gram")
-        )
-
     cands = (
-        prefixes(lgrams).withColumnRenamed("text", "ltext")
-        .join(prefixes(rgrams).withColumnRenamed("text", "rtext"), "gram")
+        prefix_grams(lgrams, freq, min_similarity).withColumnRenamed("text", "ltext")
+        .join(prefix_grams(rgrams, freq, min_similarity).withColumnRenamed("text", "rtext"), "gram")
         .select("ltext", "rtext")
         .distinct()
     )

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import trigram_similarity_of_sets, trigrams
 from quotematch.functions.vectors import is_usable_vector, vector_key
+from quotematch.operators import match_updates as U
 from quotematch.operators import matching as M
+from quotematch.operators import offers as O
 from quotematch.operators.similarity import lsh_candidate_pairs, trigram_pairs
-from quotematch.sources.tables import Tables
+from quotematch.session import cut_lineage
+from quotematch.sources.tables import Tables, current_path, replace_table
 
 REQUEST_COLUMNS = ["request_id", "name", "part_number", "quantity", "delivery_region"]
 
@@ -59,6 +62,13 @@ def cosine_join_effort(spark: SparkSession, root: str, min_cosine: float = 0.9)
     return M.cosine_effort(requests, products, vectors, min_cosine)
 
 
+def compare_offers(spark: SparkSession, root: str) -> DataFrame:
+    """All offers of the same product together, with what each costs above the cheapest."""
+    products = Tables(spark, root).get("products", "id", "name", "part_number", "supplier_id", "price", "embedding")
+    groups = cut_lineage(O.product_groups(products))
+    return O.compare_prices(products, groups)
+
+
 def part_number_join(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
     """Fuzzy join of request part numbers to catalog part numbers by trigram similarity."""
     requests, products, _, _ = _inputs(spark, root)
@@ -328,3 +338,21 @@ def evaluate_name_matching(
     reports = best.select("*", levels).groupBy("threshold").agg(*map(reached, ("answered", "hits", "first_hits")))
     total = tests.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("requests")).select("requests", levels)
     return total.join(reports, "threshold", "left").fillna(0).select("threshold", "requests", "answered", "hits", "first_hits")
+
+
+def update_matches(
+    spark: SparkSession, matches_path: str, requests: DataFrame, old_products: DataFrame, products: DataFrame,
+    suppliers: DataFrame, name_vectors: DataFrame, params: M.MatchParams = M.MatchParams(),
+) -> DataFrame:
+    """Bring the stored matches at ``matches_path`` from ``old_products`` to ``products``.
+
+    Only changed products meet all requests (see ``operators.match_updates``).  The new
+    matches become the table's next version; returns what changed.  A repeated run with the
+    same products changes nothing.
+    """
+    stored = spark.read.parquet(current_path(spark, matches_path))
+    updated = cut_lineage(U.updated_matches(stored, requests, old_products, products, suppliers, name_vectors, params))
+    changes = cut_lineage(U.match_changes(stored, updated))
+    if not changes.isEmpty():
+        replace_table(updated, matches_path)
+    return changes
