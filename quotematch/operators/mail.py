@@ -103,6 +103,12 @@ def unlogged_messages(raw: DataFrame, logged: DataFrame) -> DataFrame:
     return found.select("new.message_id", "new.source", "new.mailbox", "new.arrival_ts", content).dropDuplicates(["message_id"])
 
 
+def arrivals_of(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every landed file, copies once, whose key is among the ``message_id`` of ``keys``."""
+    return with_keys(distinct_messages(raw.select("source", "mailbox", "arrival_ts", "content"))).drop("has_header").join(
+        keys.select("message_id"), "message_id", "left_semi")
+
+
 # --- decoded parts -------------------------------------------------------------
 
 

@@ -17,7 +17,7 @@ from quotematch.operators import catalog as C
 from quotematch.operators.encoding import vectors_for
 from quotematch.session import cut_lineage
 from quotematch.sources.catalog_csv import read_catalog_files
-from quotematch.sources.tables import Tables, current_path, replace_table
+from quotematch.sources.tables import Tables, append_rows, read_current, replace_table
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def backfill_product_embeddings(spark: SparkSession, products_path: str, name_ve
     becomes the table's next version (see ``sources.tables.replace_table``); returns the
     updates that were applied.
     """
-    products = spark.read.parquet(current_path(spark, products_path))
+    products = read_current(spark, products_path)
     updates = cut_lineage(C.embedding_backfill(products.select("id", "name", "embedding"), name_vectors))
     if not updates.isEmpty():
         replace_table(C.merge_embeddings(products, updates), products_path)
@@ -104,7 +104,7 @@ def refresh_supplier_catalog(spark: SparkSession, rows: DataFrame, products_path
     ``quarantine_path``.  The merged catalog becomes the next version of the table at
     ``products_path``; returns it without embeddings, with ``change`` for each offer.
     """
-    products = spark.read.parquet(current_path(spark, products_path))
+    products = read_current(spark, products_path)
     outcome = C.with_load_outcome(C.clean_catalog_rows(rows), suppliers)
     outcome.where(F.col("outcome") != "loaded").withColumnRenamed("outcome", "reason").drop("reject_reason").write.mode(
         "overwrite").parquet(quarantine_path)
@@ -165,7 +165,7 @@ def load_supplier_catalog(
     suppliers = existing.select("id")
     if seeded is not None:
         suppliers = suppliers.unionByName(seeded.select("id"))
-    products = spark.read.parquet(products_path)
+    products = read_current(spark, products_path)
     appended, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
     rejected = cut_lineage(rejected)
     if strict and not rejected.isEmpty():
@@ -178,7 +178,7 @@ def load_supplier_catalog(
     rejected.write.mode("append").parquet(quarantine_path)
     summary.write.mode("overwrite").parquet(summary_path)
     if not appended.isEmpty():
-        appended.write.mode("append").parquet(products_path)
+        append_rows(appended, products_path)
     return appended
 
 

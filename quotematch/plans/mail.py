@@ -244,7 +244,7 @@ def sender_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _utc_day(timestamp: str) -> Column:
+def utc_day(timestamp: Column | str) -> Column:
     """UTC date of a timestamp, whatever the session's time zone."""
     return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))
 
@@ -252,7 +252,7 @@ def _utc_day(timestamp: str) -> Column:
 def mail_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per mailbox and UTC day: files, distinct sources, distinct keys, new keys."""
     keyed = ML.with_keys(_raw(spark, root)).select(
-        "mailbox", _utc_day("arrival_ts").alias("day"), "source", "arrival_ts", "message_id"
+        "mailbox", utc_day("arrival_ts").alias("day"), "source", "arrival_ts", "message_id"
     ).persist()
     volume = keyed.groupBy("mailbox", "day").agg(
         F.count("*").alias("files"),
@@ -260,7 +260,7 @@ def mail_volume_daily(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("message_id").alias("keys"),
     )
     firsts = keyed.groupBy("message_id").agg(F.min(F.struct("arrival_ts", "source", "mailbox")).alias("f"))
-    new_keys = firsts.select("f.mailbox", _utc_day("f.arrival_ts").alias("day")).groupBy("mailbox", "day").agg(
+    new_keys = firsts.select("f.mailbox", utc_day("f.arrival_ts").alias("day")).groupBy("mailbox", "day").agg(
         F.count("*").alias("new_keys")
     )
     return volume.join(new_keys, ["mailbox", "day"], "left").select(

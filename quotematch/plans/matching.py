@@ -20,7 +20,7 @@ from quotematch.operators import matching as M
 from quotematch.operators import offers as O
 from quotematch.operators.similarity import lsh_candidate_pairs, trigram_pairs
 from quotematch.session import cut_lineage
-from quotematch.sources.tables import Tables, current_path, replace_table
+from quotematch.sources.tables import Tables, read_current, replace_table
 
 REQUEST_COLUMNS = ["request_id", "name", "part_number", "quantity", "delivery_region"]
 
@@ -350,7 +350,7 @@ def update_matches(
     matches become the table's next version; returns what changed.  A repeated run with the
     same products changes nothing.
     """
-    stored = spark.read.parquet(current_path(spark, matches_path))
+    stored = read_current(spark, matches_path)
     updated = cut_lineage(U.updated_matches(stored, requests, old_products, products, suppliers, name_vectors, params))
     changes = cut_lineage(U.match_changes(stored, updated))
     if not changes.isEmpty():

@@ -31,9 +31,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` under ``root``, optionally only ``columns``."""
+    """Read the present rows of table ``name`` under ``root``, optionally only ``columns``."""
     ship_package(spark)
-    df = spark.read.parquet(table_path(root, name))
+    df = read_current(spark, table_path(root, name))
     if columns is not None:
         df = df.select(*columns)
     return df
@@ -51,6 +51,16 @@ def current_path(spark: SparkSession, path: str) -> str:
     return (_versions(spark, path) or [path])[-1]
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of the table at ``path``."""
+    return spark.read.parquet(current_path(spark, path))
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path``, in the version that readers see."""
+    df.write.mode("append").parquet(current_path(df.sparkSession, path))
+
+
 def replace_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the table at ``path``; returns its folder.
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotematch.operators import catalog as C
 from quotematch.sources.catalog_csv import catalog_cells, raw_catalog_records
+from quotematch.sources.tables import append_rows, read_current
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -42,7 +43,7 @@ def load_batch(
     appended = False
     if staged:
         loaded = spark.read.parquet(loaded_stage)
-        taken = spark.read.parquet(products_path).join(loaded.select("id"), "id", "left_semi")
+        taken = read_current(spark, products_path).join(loaded.select("id"), "id", "left_semi")
         appended = not _missing(loaded, taken)
         staged = appended or taken.isEmpty()
     if not staged:
@@ -51,12 +52,12 @@ def load_batch(
         if not paths:
             return
         rows = catalog_cells(raw_catalog_records(spark, paths), upload_root)
-        products = spark.read.parquet(products_path)
+        products = read_current(spark, products_path)
         loaded, rejected = C.catalog_load(rows, suppliers, products, name_vectors)
         loaded.write.mode("overwrite").parquet(loaded_stage)
         rejected.write.mode("overwrite").parquet(rejected_stage)
     if not appended:
-        spark.read.parquet(loaded_stage).write.mode("append").parquet(products_path)
+        append_rows(spark.read.parquet(loaded_stage), products_path)
     rejected = spark.read.parquet(rejected_stage)
     if not _exists(spark, quarantine_path) or _missing(rejected, spark.read.parquet(quarantine_path)):
         rejected.write.mode("append").parquet(quarantine_path)
@@ -80,4 +81,4 @@ def start_catalog_stream(
 
 def appended_since(spark: SparkSession, products_path: str, initial_max_id: int) -> DataFrame:
     """Products rows with ids above ``initial_max_id`` (what the stream appended)."""
-    return spark.read.parquet(products_path).where(F.col("id") > initial_max_id)
+    return read_current(spark, products_path).where(F.col("id") > initial_max_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quotematch.operators import catalog as C
 from quotematch.operators.numbering import with_consecutive_ids
 from quotematch.plans import catalog as PC
+from quotematch.streaming.catalog import start_catalog_stream
 from quotematch.sources.tables import current_path
 
 ROW_SCHEMA = ("file_name string, line_no int, name string, part_number string, supplier_id string, "
@@ -146,3 +147,37 @@ def test_strict_load_writes_nothing_and_normal_load_appends(spark, scratch):
     summary = {r.outcome: r.row_count for r in spark.read.parquet(scratch + "/summary").collect()}
     assert summary == {"existing suppliers": 1, "loaded": 1, "bad supplier_id": 0, "bad price": 1,
                        "unknown supplier": 1}
+
+
+def test_merges_loads_streams_and_readers_share_one_table(spark, scratch):
+    # Made-up catalog and uploads.
+    root = scratch + "/tables"
+    products, suppliers_path = root + "/products.parquet", root + "/suppliers.parquet"
+    suppliers = spark.createDataFrame([(1, "Alpha", "a@x.test")], "id long, name string, email string")
+    suppliers.write.parquet(suppliers_path)
+    spark.createDataFrame(
+        [(i, name, "F-1", "hardware", [1.0, 0.0], 1, 5.0, "US") for i, name in [(10, "Fan"), (11, "Fan"), (12, "Rack")]],
+        "id long, name string, part_number string, category string, embedding array<float>, supplier_id long, price double, origin string",
+    ).write.parquet(products)
+    vectors = spark.createDataFrame([("Rail", [0.0, 1.0])], "text string, embedding array<float>")
+
+    def upload(name):
+        return spark.createDataFrame([(f"{name}.csv", 2, name, "P-1", "1", "hardware", None, "3.5")], ROW_SCHEMA)
+
+    def stored():
+        return sorted((r.id, r.name) for r in PC.products_with_suppliers(spark, root).collect())
+
+    PC.refresh_supplier_catalog(spark, upload("Rail"), products, suppliers, vectors, scratch + "/quarantine")
+    merged = [(10, "Fan"), (12, "Rack"), (13, "Rail")]
+    assert stored() == merged
+    PC.load_supplier_catalog(spark, upload("Tray"), products, suppliers_path, vectors, scratch + "/quarantine", scratch + "/summary")
+    assert stored() == [*merged, (14, "Tray")]
+    os.makedirs(scratch + "/up")
+    with open(scratch + "/up/more.csv", "w", encoding="utf-8") as fh:
+        fh.write("name,part_number,supplier_id,category,price\nLamp,L-1,1,hardware,2\n")
+    start_catalog_stream(
+        spark, scratch + "/up", products_path=products, suppliers=suppliers, name_vectors=vectors, quarantine_path=scratch + "/stream-quarantine",
+        staging_root=scratch + "/staging", checkpoint_path=scratch + "/checkpoint").awaitTermination()
+    assert stored() == [*merged, (14, "Tray"), (15, "Lamp")]
+    PC.refresh_supplier_catalog(spark, upload("Tray"), products, suppliers, vectors, scratch + "/quarantine")
+    assert stored() == [*merged, (14, "Tray"), (15, "Lamp")]

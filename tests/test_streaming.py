@@ -7,6 +7,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from quotematch.operators import mail as ML
+from quotematch.operators import matching as M
+from quotematch.operators import mime
+from quotematch.operators import model_bids as MB
 from quotematch.streaming import catalog as SC
 from quotematch.streaming import mail as SM
 
@@ -99,3 +102,45 @@ def test_rows_of_one_key_are_not_held_together():
     (first,) = SM._first_seen(("k",), batches(), state)
     assert first["source"].tolist() == ["a1"] and state.exists
     assert most <= 3
+
+
+def test_a_decodable_copy_counts_however_the_stream_is_cut(spark, scratch, monkeypatch):
+    # Made-up messages: the first arrival of <a> can't be decoded, a later copy can; <b> never.
+    day = dt.datetime(2026, 2, 1)
+    bad = b"Message-ID: <%s>\r\nSubject: broken\r\nX-Broken: yes\r\n\r\nx"
+    item_file = (b"Message-ID: <a>\r\nSubject: good\r\nMIME-Version: 1.0\r\nContent-Type: multipart/mixed; boundary=b\r\n\r\n--b\r\n"
+                 b"Content-Type: text/plain\r\nContent-Disposition: attachment; filename=line_items.txt\r\n\r\n1 | F-1 | Fan | 2\r\n--b--\r\n")
+    rows = [("s1", "box", day, bad % b"a"), ("s2", "box", day + dt.timedelta(1), item_file),
+            ("s3", "box", day + dt.timedelta(2), item_file), ("s4", "box", day + dt.timedelta(3), bad % b"b")]
+    decode = mime.message_from_bytes
+
+    def failing(content):
+        if b"X-Broken" in content:
+            raise ValueError("broken")
+        return decode(content)
+
+    monkeypatch.setattr(mime, "message_from_bytes", failing)
+    tables = dict(
+        mailboxes=spark.createDataFrame([("box", "SEWP")], "mailbox string, source_type string"),
+        replies=MB.table_replies(spark.createDataFrame([], "message_id string, attempt int, replied_at timestamp, reply string")),
+        products=spark.createDataFrame([(1, "F-1", 1, "US", 5.0, [1.0, 0.0])],
+                                       "id long, part_number string, supplier_id long, origin string, price double, embedding array<float>"),
+        suppliers=spark.createDataFrame([(1, "Acme", "a@x.test")], "id long, name string, email string"),
+        name_vectors=spark.createDataFrame([("Fan", [1.0, 0.0])], "text string, embedding array<float>"))
+    health = {}
+    for name, cuts in {"one": [rows], "many": [[row] for row in rows]}.items():
+        root = f"{scratch}/{name}"
+        spark.createDataFrame([("<old>", "", "", day, "processed", 1)], "message_id string, subject string, email_from string, "
+                              "logged_at timestamp, status string, batch_id long").write.parquet(root + "/log")
+        for i, cut in enumerate(cuts):
+            batch = spark.createDataFrame(cut, SM.MAIL_RAW_SCHEMA)
+            for _ in range(2):  # every micro-batch runs again, as after a stop
+                SM.rfq_stream_batch(batch, i, log_path=root + "/log", out_root=root + "/out", base_batch_id=2, params=M.MatchParams(),
+                                    health_path=root + "/health", **tables)
+        matches = spark.read.parquet(root + "/out/matches").collect()
+        assert [(r.message_id, r.item_no, r.product_id) for r in matches] == [("<a>", 1, 1)], name
+        assert sorted(r.message_id for r in spark.read.parquet(root + "/log").collect()) == ["<a>", "<old>"]
+        health[name] = [tuple(r)[:-1] for r in spark.read.parquet(root + "/health").orderBy("batch_id").collect()]
+    month = dt.date(2026, 2, 1)
+    assert health == {"one": [(month, 4, 2, 1, 1, 1, 1)],
+                      "many": [(month, 1, 1, 0, 0, 0, 0), (month, 1, 1, 1, 1, 1, 1), (month, 1, 0, 0, 0, 0, 0), (month, 1, 1, 0, 0, 0, 0)]}
