@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotematch.llm.components import connected_components
 from quotematch.llm.documents import read_documents, stored
+from quotematch.operators.components import connected_components
 
 # Blocks on which two close fingerprints agree at least.
 SHARED_BLOCKS = 3
@@ -141,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     distinct = stored(
         prints.where(F.col("doc_id").isNotNull()).groupBy("print").agg(F.min("doc_id").cast("long").alias("id")),
         "distinct-fingerprints")
-    components = connected_components(close_links(distinct, max_bits))
+    components = connected_components(close_links(distinct, max_bits), lambda df: stored(df, "edges"))
     groups = stored(
         distinct.join(components, F.col("id") == F.col("node"), "left")
         .select("print", F.coalesce("component", "id").alias("component_id")),
