@@ -31,6 +31,10 @@ def py_lstrip(c) -> Column:
     return F.regexp_replace(_col(c), rf"(?U)^{_WS}+", "")
 
 
+def py_rstrip(c) -> Column:
+    return F.regexp_replace(_col(c), rf"(?U){_WS}+$", "")
+
+
 def split_lines(c) -> Column:
     """``str.splitlines()`` of a string column, as an array of lines.
 

@@ -1,4 +1,4 @@
-"""Structured (SEWP-format) bids: item file choice, line-item parsing, routing.
+"""Structured bids: item file choice, line-item parsing, formats and routing.
 
 Item files are pipe-separated ``No | Part | Description | Qty`` text.  A line
 with three or more fields whose last field is an integer is valid; fields count
@@ -11,10 +11,13 @@ expressions over the file's lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotematch.functions.text import py_strip, split_lines
+from quotematch.functions.text import py_rstrip, py_strip, split_lines
 
 MARKER_NAMES = ["services delivery region", "selected region for services delivery"]
 ITEM_FILE_TAG = "line_items"
@@ -107,6 +110,62 @@ def collect_items(items: DataFrame, key: str) -> DataFrame:
     return items.groupBy(key).agg(F.array_sort(F.collect_list(item_struct())).alias("items"))
 
 
-def parser_for(source_type: Column) -> Column:
-    """'sewp' when the source type upper-cased is exactly SEWP; 'llm' otherwise."""
-    return F.when(F.upper(source_type) == "SEWP", F.lit("sewp")).otherwise(F.lit("llm"))
+# --- formats -------------------------------------------------------------------
+
+
+def sewp_bids(messages: DataFrame) -> DataFrame:
+    """Bids whose items stand in an attached item file."""
+    item_text = F.col("item_file.payload").cast("string")
+    return messages.select("message_id", "due_date", items_from_text(item_text).alias("items"))
+
+
+# A line '- 3 x Fan Tray (PN RS-7)' of a message body, and the part number at its end.
+LISTED_ITEM = r"(?s)^- ([0-9]{1,18}) x (.*)$"
+LISTED_PART = r"(?s)^(.*) \(PN (.*)\)$"
+
+
+def listed_items(text: Column) -> Column:
+    """Items that a message body lists as ``- quantity x name (PN part number)``.
+
+    The part number may be missing.  Other lines are skipped.
+    """
+    lines = F.transform(F.split(F.concat(F.lit(""), text), "\n", -1), py_rstrip)
+    listed = F.filter(lines, lambda line: line.rlike(LISTED_ITEM))
+
+    def item(line: Column, i: Column) -> Column:
+        rest = F.regexp_extract(line, LISTED_ITEM, 2)
+        has_part = rest.rlike(LISTED_PART)
+        return F.struct(
+            (i + 1).cast("int").alias("item_no"),
+            py_strip(F.when(has_part, F.regexp_extract(rest, LISTED_PART, 1)).otherwise(rest)).alias("name"),
+            F.when(has_part, py_strip(F.regexp_extract(rest, LISTED_PART, 2))).alias("part_number"),
+            F.regexp_extract(line, LISTED_ITEM, 1).cast("long").alias("quantity"),
+            F.lit(None).cast("string").alias("delivery_region"))
+
+    return F.coalesce(F.transform(listed, item).cast(ITEM_TYPE), F.array().cast(ITEM_TYPE))
+
+
+def gsa_bids(messages: DataFrame) -> DataFrame:
+    """Bids whose items are listed in the plain text of the body."""
+    return messages.select("message_id", "due_date", listed_items(F.col("plain_text")).alias("items"))
+
+
+# An extractor takes messages (message_id, text, plain_text, due_date, item_file) and returns
+# their bids (message_id, due_date, items).
+Extractor = Callable[[DataFrame], DataFrame]
+# Extractors by the source type of the mailbox.  Jobs take further formats as an argument.
+FORMATS: dict[str, Extractor] = {"SEWP": sewp_bids}
+MODEL = "llm"
+
+
+def parser_for(source_type: Column, formats: Mapping[str, Extractor] = FORMATS) -> Column:
+    """The format, in lower case, that the source type in upper case names; else 'llm'."""
+    named = F.upper(source_type)
+    return F.when(named.isin(*formats), F.lower(named)).otherwise(F.lit(MODEL))
+
+
+def structured_bids(messages: DataFrame, formats: Mapping[str, Extractor] = FORMATS) -> DataFrame:
+    """Bids of all messages whose ``parser`` is one of the formats, each by its extractor."""
+    found = [extract(messages.where(F.col("parser") == name.lower())).select(
+        "message_id", F.lit(name.lower()).alias("parser"), "due_date", "items") for name, extract in formats.items()]
+    return reduce(DataFrame.unionByName, found)

@@ -143,10 +143,11 @@ def _concat_texts(parts: Column, role: str) -> Column:
 
 
 def with_body(classified: DataFrame) -> DataFrame:
-    """Add ``body`` (the HTML parts' text if non-empty, else the plain parts') and ``from_html``."""
+    """Add ``plain_text`` (that of the plain parts), ``body`` (the HTML parts' text if there is
+    any, else the plain text) and ``from_html``."""
     plain = F.coalesce(_concat_texts(F.col("parts"), "body"), F.lit(""))
     html = F.coalesce(_concat_texts(F.col("parts"), "html"), F.lit(""))
-    return classified.withColumn("from_html", html != "").withColumn(
+    return classified.withColumns({"plain_text": plain, "from_html": html != ""}).withColumn(
         "body", F.when(html != "", html).otherwise(plain)
     )
 

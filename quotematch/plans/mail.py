@@ -13,6 +13,8 @@ job does not use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +53,16 @@ def landed_view(spark: SparkSession, root: str) -> DataFrame:
     return message_view(ML.distinct_messages(_raw(spark, root).select("source", "content")))
 
 
-def keyed_view(spark: SparkSession, root: str) -> DataFrame:
+def keyed_view(spark: SparkSession, root: str, formats: Mapping[str, B.Extractor] = B.FORMATS) -> DataFrame:
     """``message_view`` of the first arrival of every message key, with its route."""
     firsts = ML.first_arrival_messages(_raw(spark, root))
-    return message_view(with_route(firsts, _mailboxes(spark, root)))
+    return message_view(with_route(firsts, _mailboxes(spark, root), formats))
 
 
-def with_route(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
-    """Add source_type (NULL for unlisted mailboxes) and parser ('sewp' or 'llm')."""
+def with_route(messages: DataFrame, mailboxes: DataFrame, formats: Mapping[str, B.Extractor] = B.FORMATS) -> DataFrame:
+    """Add source_type (NULL for unlisted mailboxes) and parser (a format's name, or 'llm')."""
     joined = messages.join(mailboxes.select("mailbox", "source_type"), "mailbox", "left")
-    return joined.withColumn("parser", B.parser_for(F.col("source_type")))
+    return joined.withColumn("parser", B.parser_for(F.col("source_type"), formats))
 
 
 # --- keys, dedup and log --------------------------------------------------------
@@ -189,17 +191,15 @@ def route_bids(spark: SparkSession, root: str) -> DataFrame:
     return with_route(firsts, _mailboxes(spark, root)).select("message_id", "mailbox", "source_type", "parser")
 
 
-def sewp_bids_of(view: DataFrame) -> DataFrame:
-    """Structured bids (message_id, due_date, items) of the 'sewp' rows of a keyed view."""
-    item_text = F.col("item_file.payload").cast("string")
-    return view.where(F.col("parser") == "sewp").select(
-        "message_id", "due_date", B.items_from_text(item_text).alias("items")
-    )
-
-
 def extract_sewp_bids(spark: SparkSession, root: str) -> DataFrame:
     """One structured bid per SEWP-routed message key."""
-    return sewp_bids_of(keyed_view(spark, root))
+    return B.structured_bids(keyed_view(spark, root)).drop("parser")
+
+
+def extract_gsa_bids(spark: SparkSession, root: str) -> DataFrame:
+    """One structured bid per message key from a GSA mailbox, items read from the body."""
+    formats = {"GSA": B.gsa_bids}
+    return B.structured_bids(keyed_view(spark, root, formats), formats).drop("parser")
 
 
 def due_date_calendar(spark: SparkSession, root: str) -> DataFrame:
