@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import math
 import os
+import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotematch.llm.documents import read_documents, text_or_empty
+from quotematch.llm.documents import per_worker, read_documents, text_or_empty, unused
+from quotematch.llm.word_ids import Remembered
 
 SPACE = "▁"
 LETTERS_OR_OTHERS = regex.compile(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+")
-# Distinct words, runs and piece pairs remembered by one task, of each kind.
-REMEMBERED = 300_000
+# Characters of words and of runs that a task remembers, and piece pairs.
+REMEMBERED_CHARS, REMEMBERED_PAIRS = 3_000_000, 300_000
 # Parts at one edge of a piece: the part, when it was made, when it was merged.
 Edge = list[tuple[str, float, tuple[float, float]]]
 NEVER = (-math.inf, -math.inf)
@@ -71,8 +74,8 @@ class PieceEncoder:
         for piece in set(self.ids).difference(runs):
             if not LETTERS_OR_OTHERS.fullmatch(piece.removeprefix(SPACE)) or SPACE in piece[1:]:
                 raise ValueError(f"the piece {piece!r} spans runs of letters and others")
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.words = Remembered(self.word, REMEMBERED_CHARS)
+        self.runs = Remembered(lambda run: array("i", self.run(run)).tobytes(), REMEMBERED_CHARS)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, tuple[bool, Edge, Edge]] = {}
 
@@ -149,7 +152,7 @@ class PieceEncoder:
                 pair = text[start - last[start]:start], text[start:end]
                 fits = self.pairs.get(pair)
                 if fits is None:
-                    if len(self.pairs) >= REMEMBERED:
+                    if len(self.pairs) >= REMEMBERED_PAIRS:
                         self.pairs.clear()
                     fits = self.pairs[pair] = self.can_follow(*pair)
                 if fits:
@@ -166,17 +169,10 @@ class PieceEncoder:
         return ids[::-1]
 
     def word(self, word: str) -> bytes:
-        """Ids of one word with its leading space mark, as 32-bit integers."""
-        ids: list[int] = []
+        """Ids of one word with its leading space mark, as 32-bit integers; none for ''."""
         runs = LETTERS_OR_OTHERS.findall(word)
-        for run in [SPACE + runs[0], *runs[1:]]:
-            known = self.runs.get(run)
-            if known is None:
-                if len(self.runs) >= REMEMBERED:
-                    self.runs.clear()
-                known = self.runs[run] = self.run(run)
-            ids += known
-        return np.array(ids, np.int32).tobytes()
+        runs[:1] = [SPACE + run for run in runs[:1]]
+        return b"".join(map(self.runs, runs))
 
     def spaces(self, count: int) -> bytes:
         """Ids of a run of space marks, as 32-bit integers."""
@@ -188,24 +184,16 @@ class PieceEncoder:
         if not text:
             return np.zeros(0, np.int32)
         words = text.replace(SPACE, " ").split(" ")
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            for i, known in enumerate(ids):
-                if known is None and words[i]:
-                    ids[i] = self.words.get(words[i])
-                    if ids[i] is None:
-                        ids[i] = self.words[words[i]] = self.word(words[i])
+        ids = self.words.all(words)
         if "" in words:
             ids = self.with_spaces(ids)
         return np.frombuffer(b"".join(ids), np.int32)
 
-    def with_spaces(self, words: list[bytes | None]) -> list[bytes]:
-        """Put runs of spaces in place of the empty words (None) between the others."""
+    def with_spaces(self, words: list[bytes]) -> list[bytes]:
+        """Put runs of spaces in place of the empty words between the others."""
         out, run, mark = [], 0, self.spaces(1)
         for ids in words:
-            if ids is None:
+            if not ids:
                 run += 1
                 continue
             if run and ids[:4] == mark:  # the word's own mark belongs to the run
@@ -234,25 +222,25 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    encoders: list[PieceEncoder] = []  # one for each Python worker, made on first use
+    name = f"piece encoder {zlib.crc32(model)}"
     result = pa.struct([("piece_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
     @F.arrow_udf("struct<piece_ids:array<int>,decoded:string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(PieceEncoder(model))
+        encoder = per_worker(name, lambda: PieceEncoder(model))
         out = [pa.nulls(0, result)]
         for start in range(0, len(texts), 500):
-            ids = [encoders[0].encode(t) for t in texts[start:start + 500].to_pylist()]
+            ids = [encoder.encode(t) for t in texts[start:start + 500].to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             out.append(pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(map(encoders[0].decode, ids), pa.string())],
+                [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(map(encoder.decode, ids), pa.string())],
                 fields=list(result)))
         return pa.concat_arrays(out)
 
     both = encoded(text_or_empty(text))
     kept = [c for c in docs.columns if c.lower() not in ("piece_ids", "decoded")]
-    return docs.select(*kept, both.alias("_encoded")).select(*kept, "_encoded.piece_ids", "_encoded.decoded")
+    encoded_name = unused(docs, "_encoded")
+    return docs.select(*kept, both.alias(encoded_name)).select(*kept, f"{encoded_name}.piece_ids", f"{encoded_name}.decoded")
 
 
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
