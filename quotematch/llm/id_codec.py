@@ -21,12 +21,12 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 # Blocks coded side by side.
-LANES = 2048
+LANES = 4096
 # Slots that hold guesses of order 1 and order 2, for each block; all lanes together fit a
 # processor cache.
-SLOTS_1, SLOTS_2 = 1 << 8, 1 << 9
+SLOTS_1, SLOTS_2 = 1 << 7, 1 << 8
 # A guess is kept as the id and four bits below it: two for its strength, which rises from 0 to
 # 3 while the guess holds, and two left empty for the strength of the other order's guess.
 BELOW, STATES = 4, 16

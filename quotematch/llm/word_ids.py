@@ -84,20 +84,20 @@ class LowerCaseEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the model spells the bytes of letters beyond ASCII.
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {i: spelled.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
         self.words = Remembered(self.word)
         self.words.new[""] = b""
 
     def word(self, word: str) -> bytes:
         """Ids of one word.  The tokenizer's model alone does for plain ones."""
-        if not PLAIN_WORD.fullmatch(word):
+        if not (word.isascii() and word.islower() and word.isalpha() or PLAIN_WORD.fullmatch(word)):
             parts = LETTERS_AND_SIGNS.fullmatch(word)
             if parts:
                 return self.words(parts[1].lower()) + self.words(parts[2])
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if not word.isascii():
-            word = self.spelled.pre_tokenize_str(word)[0][0]
-        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        return array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as little-endian unsigned 32-bit integers."""
