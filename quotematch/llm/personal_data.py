@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotematch.llm.documents import read_documents, spans_text, text_or_empty
@@ -37,7 +37,8 @@ KINDS = (*STRICT, *PROPOSED)
 CONTEXT = 24
 PERSONAL_WORDS = r"(?i)\b(?:call|phone|tel|mobile|cell|fax|contact|reach|mail|write|ssn|social|security|passport|identity|born|patient)\b"
 OTHER_WORDS = r"(?i)\b(?:order|invoice|item|part|model|version|ref|number of|total|price|page|meet|look|tracking|serial|isbn)\b"
-SPAN = "struct<kind:string,start:int,end:int,hit:string,before:string>"
+# A match: its number among those of its kind, the characters since the previous one, itself, and the text before it.
+MATCH = "struct<kind:string,number:int,gap:int,hit:string,near:string>"
 # Made-up contexts from which labelled examples are composed.
 PERSONAL_CONTEXTS = ("call me at ", "phone: ", "tel ", "my mobile is ", "contact ", "ssn ", "social security no. ",
                      "write to ", "mail me: ", "reach us on ", "patient id ", "", "and ")
@@ -48,39 +49,42 @@ LEAST_PRECISION = 0.95
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of ``pattern``, from left to right, as an array of spans.
-
-    A match without announcing words since the previous one, as in a list of numbers, also has
-    the words before that one as its context.
-    """
+    """All matches of ``pattern``, from left to right, as an array of ``MATCH``."""
     found = F.arrays_zip(*(
         F.regexp_extract_all(text, F.lit(rf"\G((?s:.)*?)({pattern})"), F.lit(group)).alias(name)
         for group, name in ((1, "gap"), (2, "hit"))))
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.char_length(match["gap"])
-        end = start + F.char_length(match["hit"])
-        near = F.right(match["gap"], F.lit(CONTEXT))
-        earlier = F.coalesce(F.try_element_at(state["spans"], F.lit(-1))["before"], F.lit(""))
-        before = F.when(near.rlike(PERSONAL_WORDS) | near.rlike(OTHER_WORDS), near).otherwise(
-            F.right(F.concat(earlier, near), F.lit(CONTEXT)))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), match["hit"].alias("hit"),
-                        before.alias("before")).cast(SPAN)
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    numbered = F.transform(found, lambda match, number: F.struct(
+        F.lit(kind).alias("kind"), number.alias("number"), F.char_length(match["gap"]).alias("gap"), match["hit"].alias("hit"),
+        F.right(match["gap"], F.lit(CONTEXT)).alias("near")).cast(MATCH))
+    return F.when(text.rlike(pattern), numbered).otherwise(F.array().cast(f"array<{MATCH}>"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, add)["spans"]).otherwise(none)
 
+def placed(found: DataFrame) -> DataFrame:
+    """Replace ``gap``, ``number`` and ``near`` of matches by ``start``, ``end`` and ``before``.
 
-def strict_span(span: Column) -> Column:
+    A match without announcing words since the previous one, as in a list of numbers, also has
+    the last such words as its context if they are near enough.  Running sums over a text's
+    matches keep the time in proportion to their number.
+    """
+    so_far = Window.partitionBy("row", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    announces = F.col("near").rlike(PERSONAL_WORDS) | F.col("near").rlike(OTHER_WORDS)
+    sums = found.repartition("row").select(
+        "*", F.sum(F.col("gap") + F.char_length("hit")).over(so_far).cast("int").alias("end"), F.sum("gap").over(so_far).alias("gaps"))
+    told = sums.withColumn("told", F.last(F.when(announces, F.struct("near", "gaps")), ignorenulls=True).over(so_far))
+    room = F.greatest(F.lit(0), CONTEXT - (F.col("gaps") - F.col("told.gaps"))).cast("int")
+    earlier = F.when(~announces, F.right(F.col("told.near"), room))
+    return told.select("row", "doc_id", "kind", (F.col("end") - F.char_length("hit")).alias("start"), "end", "hit",
+                       F.concat(F.coalesce(earlier, F.lit("")), "near").alias("before"))
+
+
+def passes() -> Column:
     """Whether a match of a strict pattern passes the check of its kind."""
-    hit, digits = span["hit"], F.regexp_replace(span["hit"], "[^0-9]", "")
+    kind, hit, digits = F.col("kind"), F.col("hit"), F.regexp_replace("hit", "[^0-9]", "")
     part = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return (
-        F.when(span["kind"] == "ip", hit.rlike(rf"^{part}(?:\.{part}){{3}}$"))
-        .when(span["kind"] == "card", F.char_length(digits).between(13, 19) & F.call_function("luhn_check", digits))
-        .when(span["kind"] == "phone", F.char_length(digits).between(9, 15))
+        F.when(kind == "ip", hit.rlike(rf"^{part}(?:\.{part}){{3}}$"))
+        .when(kind == "card", F.char_length(digits).between(13, 19) & F.call_function("luhn_check", digits))
+        .when(kind == "phone", F.char_length(digits).between(9, 15))
         .otherwise(F.lit(True))
     )
 
@@ -149,16 +153,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans.  Every input row gives one row, repeated ids included.
     """
     model, threshold = span_model(docs.sparkSession)
-    text = F.col("text")
-    found = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id",
-        F.filter(F.concat(*(matches(text, k, p) for k, p in STRICT.items())), strict_span).alias("strict"),
-        F.concat(*(matches(text, k, p) for k, p in PROPOSED.items())).alias("proposed"),
-    )
-    rows = found.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "doc_id", F.explode_outer(F.concat("strict", "proposed")).alias("span")).select("row", "doc_id", "span.*")
-    judged = model.transform(with_features(rows))
-    sure = F.col("kind").isin(*STRICT) | (vector_to_array("probability")[1] >= threshold)
+    text, patterns = F.col("text"), STRICT | PROPOSED
+    found = docs.select("doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("row")).select(
+        "row", "doc_id", F.explode_outer(F.concat(*(matches(text, kind, pattern) for kind, pattern in patterns.items()))).alias("match"))
+    judged = model.transform(with_features(placed(found.select("row", "doc_id", "match.*"))))
+    sure = F.when(F.col("kind").isin(*STRICT), passes()).otherwise(vector_to_array("probability")[1] >= threshold)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.when(sure, F.struct(order.alias("order"), "start", "end", "kind"))
     return judged.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans")).select(
