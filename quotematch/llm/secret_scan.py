@@ -10,6 +10,7 @@ attacker would guess first.
 from __future__ import annotations
 
 import math
+import os
 import re
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # The words of ASSIGNED are common in plain prose, so a separator or "is" must follow them, and
 # a plain word after "is" is prose too.  A value in quotes ends where its quotes do.
 ANNOUNCED = re.compile(
-    r"""(?:\b(?:pwd|pass|passphrase|passcode|login|credentials?|auth|private_key)\b["']?(?:\x20+is)?\x20*[:=]?
+    r"""(?:\b(?:pwd|pass|passphrase|passcode|login|credentials?|auth|private_key)\b["']?(?:\x20+is)?\x20*+[:=]?
         |(?:password|passwd|secret|token|api_?key)["']?
          (?:(?:\x20+is)?\x20*[:=]|\x20+is\x20(?!\x20*(?-i:[A-Z]?[a-z]+)[^\w\s]*(?:\s|$))))
         \x20*["']?+(?!\w*(?:password|passwd|secret|token|api_?key)["']?(?:\x20+is\x20|\x20*[:=]))
@@ -47,14 +48,20 @@ LEET = str.maketrans("4301$57", "aeolsst")
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 WALKS = [walk for row in (*KEY_ROWS, ALPHABET) for walk in (row, row[::-1])]
+# The rest of each walk from each of its characters on.
+WALKS_FROM = {char: [walk[walk.index(char):] for walk in WALKS if char in walk] for char in set("".join(WALKS))}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]?\d[-/.]?[0-3]?\d)?|[0-3]?\d[-/.]?[01]?\d[-/.]?(?:19|20)\d\d")
 
 
 def guess_cost(value: str) -> float:
-    """Power of ten of the guesses needed by the cheapest cut of ``value``."""
+    """Power of ten of the guesses needed by the cheapest cut of ``value``.
+
+    The time grows in proportion to the length of ``value``.
+    """
     lower = value.lower()
     plain = lower.translate(LEET)
     best = [0.0] + [math.inf] * len(value)
+    run_end = 0  # of the run of one character that holds the present place
     for i in range(len(value)):
         def reach(end: int, cost: float, start: int = i) -> None:
             best[end] = min(best[end], best[start] + cost)
@@ -66,20 +73,18 @@ def guess_cost(value: str) -> float:
                 reach(j, math.log10(1 + rank) + 0.5 * changed + 0.3)
         if date := DATE.match(value, i):
             reach(date.end(), 2.1 if date.end() - i == 4 else 4.6)
-        j = i + 1
-        while j < len(value) and value[j] == value[i]:
-            j += 1
-        if j - i >= 3:
-            reach(j, 1.0 + math.log10(j - i))
+        if i == run_end:
+            while run_end < len(value) and value[run_end] == value[i]:
+                run_end += 1
+        if run_end - i >= 3:
+            reach(run_end, 1.0 + math.log10(run_end - i))
         for width in (2, 3, 4):  # a part said again
             if value[i - width:i] == value[i:i + width] and i >= width:
                 reach(i + width, 0.5)
-        for walk in WALKS:
-            at, j = walk.find(lower[i]), i
-            while 0 <= at < len(walk) and j < len(value) and walk[at] == lower[j]:
-                at, j = at + 1, j + 1
-            if j - i >= 3:
-                reach(j, 1.5 + math.log10(j - i))
+        for walk in WALKS_FROM.get(lower[i], ()):
+            if lower.startswith(walk[:3], i) and len(walk) >= 3:
+                steps = len(os.path.commonprefix((walk, lower[i:i + len(walk)])))
+                reach(i + steps, 1.5 + math.log10(steps))
     return best[-1]
 
 
@@ -90,10 +95,14 @@ def secrets(text: str) -> list[tuple[str, int, int, float | None]]:
     if "AKIA" in text:
         found += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    passed = furthest = 0  # spans that start before the present value ends, and where the last of them ends
     for m in ANNOUNCED.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < b for a, b in taken) and (cost := guess_cost(m[1])) >= LEAST_GUESSES:
+        while passed < len(taken) and taken[passed][0] < end:
+            furthest = max(furthest, taken[passed][1])
+            passed += 1
+        if furthest <= start and (cost := guess_cost(m[1])) >= LEAST_GUESSES:
             found.append(("password", start, end, cost))
     order = (*KINDS, "password")
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))

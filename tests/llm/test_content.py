@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -128,6 +129,13 @@ def test_all_numbers_of_a_list_are_personal_data(spark):
     assert found == {0: [5, 21, 35, 52], 1: [], 2: [5]}
 
 
+def test_personal_data_of_a_text_with_very_many_matches(spark):
+    count = 50_000
+    docs = spark.createDataFrame([(1, " ".join(["10.0.0.30"] * count))], "doc_id long, text string")
+    (row,) = personal_data.find_personal_data(docs).collect()
+    assert [(s.start, s.end) for s in row.personal_data] == [(10 * i, 10 * i + 9) for i in range(count)]
+
+
 def test_secrets(docs, texts, no_docs):
     found = {r.doc_id: r.secrets for r in secret_scan.find_secrets(docs).collect()}
     assert {i for i, s in found.items() if s} == {42}
@@ -145,6 +153,16 @@ def test_guess_cost_knows_words_dates_repeats_and_walks():
     assert [(kind, start, end) for kind, start, end, _ in secret_scan.secrets(login)] == [("password", 7, 19)]
 
 
+def test_secret_scan_takes_time_in_proportion_to_the_text():
+    # Made-up credentials.
+    count = 10_000
+    lines = "".join(f"token=abcdefgh{i} login: k7#Vq{i}!zR2mX\n" for i in range(count))
+    for text, secrets in ((lines, 2 * count), ("secret=" + "z" * 100_000, 1), ("login" + " " * 100_000 + "\n", 0)):
+        start = time.process_time()
+        assert len(secret_scan.secrets(text)) == secrets
+        assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("before", ["password: ", "secret=", "the password is ", "DB_PASSWORD='", 'api_key": "', "login password: "])
 def test_passwords_with_symbols_are_found_after_plain_credential_words(before):
     value = "k7#Vq9!zR2mX"  # made up for the test
