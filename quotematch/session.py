@@ -7,6 +7,7 @@ is read from the session; only local runs (tests, the command line) set their ow
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -68,34 +69,33 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Set the checkpoint folder for RDD/DataFrame checkpoints and for our state."""
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job.
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """The checkpoint folder, ready for use.
 
-    Raises when the session names no checkpoint folder: jobs must never fall back
-    to a machine-local temporary folder.
+    A local session without one gets a new temporary folder, which all its tasks share.  On a
+    cluster they would not, so there a missing setting is an error.
     """
     root = configured_checkpoint_dir(spark)
+    if not root and spark.sparkContext._jsc.sc().isLocal():
+        root = tempfile.mkdtemp(prefix="quotematch-")
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running {purpose}"
-        )
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage before running {purpose}")
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+        use_checkpoint_dir(spark, root)
+    return root
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run of one job."""
+    return f"{shared_dir(spark, purpose).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df, eager: bool = True):
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    spark = df.sparkSession
-    root = configured_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; cannot checkpoint")
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+    shared_dir(df.sparkSession, "a job with checkpoints")
     return df.checkpoint(eager=eager)
 
 
