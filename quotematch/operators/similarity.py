@@ -51,6 +51,22 @@ def _blocks(df: DataFrame, rows: int | None, block_rows: int) -> int:
     return max(1, math.ceil(rows / block_rows))
 
 
+def by_length(compare):
+    """``compare`` for two pandas tables whose vectors may differ in length.
+
+    Vectors of different lengths have no cosine, so those of each length meet on their own.
+    """
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        lengths, others = left["vec"].map(len), right["vec"].map(len)
+        shared = sorted(set(lengths) & set(others))
+        if len(shared) == 1 and lengths.nunique() == others.nunique() == 1:
+            return compare(left, right)
+        found = [compare(left[lengths == length], right[others == length]) for length in shared]
+        return pd.concat(found, ignore_index=True) if found else compare(left.iloc[:0], right.iloc[:0])
+
+    return run
+
+
 def cosine_block(min_cosine: float | None):
     """A function that gives the pairs of two pandas tables (key, vec) with at least that cosine."""
 
@@ -128,7 +144,7 @@ def cosine_pairs(
         T.StructField("rkey", rkey_type),
         T.StructField("cosine", T.DoubleType()),
     ])
-    fn = cosine_block(min_cosine)
+    fn = by_length(cosine_block(min_cosine))
     return (
         lrep.groupBy("lb", "rb")
         .cogroup(rrep.groupBy("lb", "rb"))
@@ -316,7 +332,7 @@ def best_pair_scores(
         T.StructField("cosine", T.DoubleType()),
         T.StructField("pn", T.DoubleType()),
     ])
-    fn = _best_block(vector_weight, pn_weight)
+    fn = by_length(_best_block(vector_weight, pn_weight))
     return (
         lrep.groupBy("lb", "rb").cogroup(rrep.groupBy("lb", "rb"))
         .applyInPandas(lambda lpdf, rpdf: fn(lpdf, rpdf), schema=schema)

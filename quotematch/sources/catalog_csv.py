@@ -31,32 +31,44 @@ def _quote_regex(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
 
 
-def widest_line(spark: SparkSession, root: str | list[str], glob: str) -> int:
-    """Most cells that any line of the files can have (commas inside quotes count too)."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-    return lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+def _csv_reader(reader, glob: str):
+    """Reader options for uploads: quoted cells may span lines, and the header is a record like others."""
+    return (
+        reader.option("header", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+    )
+
+
+def widest_header(spark: SparkSession, root: str | list[str], glob: str) -> int:
+    """Most cells that the first record of any file can have (commas inside quotes count too)."""
+    # With one column to fill, a record with more cells is kept as text.
+    records = _csv_reader(spark.read, glob).schema("cell string, record string").option(
+        "columnNameOfCorruptRecord", "record").csv(root)
+    first = records.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct(F.monotonically_increasing_id(), F.size(F.split("record", ",")), "cell").alias("start"),
+    ).groupBy("path").agg(F.min("start").alias("start"))
+    return max(first.agg(F.max("start.col2")).first()[0] or 1, 1)
 
 
 def raw_catalog_records(spark: SparkSession, root: str | list[str], glob: str = "*.csv", stream: bool = False,
                         files_per_trigger: int = 1) -> DataFrame:
     """CSV records of every file under ``root`` as positional text cells, with ``_path``.
 
+    There are as many cells as the widest header has; what a line holds beyond has no name.
+
     With ``stream`` the folder is read as a file stream, ``files_per_trigger``
     files per micro-batch; whole files always land in one micro-batch.  The width of
     files to come is not known, so a stream has only the first cell; read the files of
     a micro-batch again by their ``_path`` to get them all.
     """
-    width = 1 if stream else widest_line(spark, root, glob)
+    width = 1 if stream else widest_header(spark, root, glob)
     reader = spark.readStream if stream else spark.read
-    reader = (
-        reader.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]))
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-    )
+    reader = _csv_reader(reader, glob).schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]))
     if stream:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The path comes as a URL; a plus sign in it is meant as such.

@@ -157,3 +157,16 @@ def test_encoder_fills_missing_vectors_once_per_text(spark):
     want = HashingEncoder(dims=4).encode(["Rack switch"])[0].tolist()
     assert rows["Rack switch"].source == "encoder"
     assert all(abs(a - b) < 1e-6 for a, b in zip(rows["Rack switch"].embedding, want))
+
+
+def test_vectors_of_another_length_match_only_their_own_kind(spark):
+    from quotematch.operators.similarity import best_pair_scores, cosine_pairs
+
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0])], "key long, vec array<double>")
+    others = vectors.where("key < 3")
+    pairs = cosine_pairs(vectors, others, 0.5, left_rows=3, right_rows=2).collect()
+    assert sorted((r.lkey, r.rkey) for r in pairs) == [(1, 1), (2, 2)]
+    grams = "array(1L) AS grams"
+    best = best_pair_scores(vectors.selectExpr("key", "vec", grams, "string(null) AS region"),
+                            others.selectExpr("vec", grams, "'US' AS origin"), 0.7, 0.3, 3, 2).collect()
+    assert sorted((r.key, r.cosine) for r in best) == [(1, 1.0), (2, 1.0)]

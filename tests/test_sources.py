@@ -79,3 +79,15 @@ def test_catalog_csv_with_many_columns_and_a_space_in_its_name(spark, tmp_path):
     (tmp_path / "new+more prices.csv").write_text(",".join(names) + "\n" + ",".join(cells) + "\n")
     row = read_catalog_files(spark, str(tmp_path)).first()
     assert (row.file_name, row.line_no, row.name, row.price) == ("new+more prices.csv", 2, "Bolt", "2.50")
+
+
+def test_catalog_csv_is_as_wide_as_its_header(spark, tmp_path):
+    from quotematch.sources.catalog_csv import raw_catalog_records, read_catalog_files
+
+    many = "a," * 25_000
+    (tmp_path / "a.csv").write_text(f'price,"part\n_number",name\n1.5,P-1,"{many}"\n2,P-2,Nut,more,cells\n')
+    (tmp_path / "b.csv").write_text("\nname\nWasher\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert len(raw_catalog_records(spark, str(tmp_path)).columns) == 3 + 1
+    rows = {(r.file_name, r.name): r.price for r in read_catalog_files(spark, str(tmp_path)).collect()}
+    assert rows == {("a.csv", many): "1.5", ("a.csv", "Nut"): "2", ("b.csv", "Washer"): ""}
