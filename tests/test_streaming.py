@@ -144,3 +144,25 @@ def test_a_decodable_copy_counts_however_the_stream_is_cut(spark, scratch, monke
     month = dt.date(2026, 2, 1)
     assert health == {"one": [(month, 4, 2, 1, 1, 1, 1)],
                       "many": [(month, 1, 1, 0, 0, 0, 0), (month, 1, 1, 1, 1, 1, 1), (month, 1, 0, 0, 0, 0, 0), (month, 1, 1, 0, 0, 0, 0)]}
+
+
+def test_mail_folder_takes_in_each_file_once_across_restarts(spark, tmp_path):
+    from quotematch.streaming.mail import start_mail_folder
+
+    inbox = tmp_path / "mail" / "landing" / "rfq" / "2026"
+    inbox.mkdir(parents=True)
+
+    def landed():
+        start_mail_folder(spark, str(tmp_path / "mail"), str(tmp_path / "raw"), str(tmp_path / "state"), files_per_trigger=2).awaitTermination()
+        return sorted((r.source, r.mailbox, bytes(r.content)) for r in spark.read.parquet(str(tmp_path / "raw")).collect())
+
+    def row(i):
+        return f"landing/rfq/2026/{i}.eml", "rfq", b"Subject: %d\n\nmade up" % i
+
+    for i in range(5):
+        (inbox / f"{i}.eml").write_bytes(row(i)[2])
+    (inbox / "notes.txt").write_text("no mail")
+    assert landed() == [row(i) for i in range(5)]
+    assert landed() == [row(i) for i in range(5)]
+    (inbox / "5.eml").write_bytes(row(5)[2])
+    assert landed() == [row(i) for i in range(6)]
