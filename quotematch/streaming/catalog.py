@@ -1,8 +1,9 @@
 """Catalog uploads as a stream: each new CSV file is cleaned, checked and loaded.
 
 The upload folder is read as a file stream (whole files per micro-batch, the
-processed-file list kept in the checkpoint).  Each micro-batch runs the batch
-load's cleaning, foreign-key check and id assignment.  Loads are idempotent per
+processed-file list kept in the checkpoint).  Files that have piled up are loaded
+together, since a load costs much the same for one file as for many.  Each
+micro-batch runs the batch load's cleaning, foreign-key check and id assignment.  Loads are idempotent per
 micro-batch: the batch's rows are staged once under ``staging_root``, and a replay
 appends to the products table and to the quarantine only what each still lacks.
 Staged ids that another load has taken in the meantime are assigned anew.
@@ -66,9 +67,10 @@ def load_batch(
 def start_catalog_stream(
     spark: SparkSession, upload_root: str, *, products_path: str, suppliers: DataFrame, name_vectors: DataFrame,
     quarantine_path: str, staging_root: str, checkpoint_path: str, available_now: bool = True,
+    files_per_trigger: int = 1_000,
 ) -> StreamingQuery:
     """Load catalog CSV files continuously as they land under ``upload_root``."""
-    stream = raw_catalog_records(spark, upload_root, stream=True, files_per_trigger=1)
+    stream = raw_catalog_records(spark, upload_root, stream=True, files_per_trigger=files_per_trigger)
 
     def run(df, epoch):
         load_batch(df, epoch, upload_root=upload_root, products_path=products_path, suppliers=suppliers,

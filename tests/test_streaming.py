@@ -80,6 +80,27 @@ def test_catalog_load_can_stop_anywhere(spark, scratch):
     assert load(second, "quarantine") == ([(7, "Old"), (8, "Other"), (9, "Pump")], 1)
 
 
+def test_catalog_files_that_piled_up_are_loaded_together(spark, scratch):
+    # Made-up uploads: 40 files, every other one with an origin column.
+    os.makedirs(scratch + "/uploads")
+    for i in range(40):
+        header, cell = (",origin", ",Japan") if i % 2 else ("", "")
+        with open(f"{scratch}/uploads/{i}.csv", "w") as fh:
+            fh.write(f"name,part_number,supplier_id,category,price{header}\nPump {i},P-{i},1,Tools,5{cell}\nValve,V-1,2,Tools,5{cell}\n")
+    schema = "id long, name string, part_number string, category string, embedding array<float>, supplier_id long, price double, origin string"
+    spark.createDataFrame([], schema).write.parquet(scratch + "/products")
+    query = SC.start_catalog_stream(
+        spark, scratch + "/uploads", products_path=scratch + "/products", suppliers=spark.createDataFrame([(1, "Acme")], "id long, name string"),
+        name_vectors=spark.createDataFrame([("Pump 1", [1.0])], "text string, embedding array<float>"),
+        quarantine_path=scratch + "/quarantine", staging_root=scratch + "/staging", checkpoint_path=scratch + "/checkpoint")
+    query.awaitTermination()
+    assert len(os.listdir(scratch + "/staging")) == 1
+    loaded = spark.read.parquet(scratch + "/products").collect()
+    assert sorted(r.id for r in loaded) == list(range(1, 41))
+    assert {(r.name, r.origin) for r in loaded} == {(f"Pump {i}", "Japan" if i % 2 else "United States") for i in range(40)}
+    assert spark.read.parquet(scratch + "/quarantine").count() == 40
+
+
 def test_rows_of_one_key_are_not_held_together():
     class State:
         exists = False
