@@ -4,6 +4,7 @@ from hashlib import md5
 
 from pyspark import cloudpickle
 
+from quotematch.session import LISTING_CONF
 from quotematch.sources import eml_files
 from quotematch.sources.imap import ImapDataSource, ImapReader
 
@@ -91,3 +92,13 @@ def test_catalog_csv_is_as_wide_as_its_header(spark, tmp_path):
     assert len(raw_catalog_records(spark, str(tmp_path)).columns) == 3 + 1
     rows = {(r.file_name, r.name): r.price for r in read_catalog_files(spark, str(tmp_path)).collect()}
     assert rows == {("a.csv", many): "1.5", ("a.csv", "Nut"): "2", ("b.csv", "Washer"): ""}
+
+
+def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    for i in range(6000):
+        (tmp_path / f"{i}.eml").touch()
+    files = eml_files.scan_eml(spark, str(tmp_path))
+    cores = spark.sparkContext.defaultParallelism
+    assert int(spark.conf.get(LISTING_CONF)) <= 8 * cores
+    assert files.rdd.getNumPartitions() <= eml_files.TASKS_PER_CORE * cores
+    assert files.count() == 6000
