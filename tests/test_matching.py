@@ -104,6 +104,16 @@ def test_trigram_pairs_equal_brute_force(spark):
     assert got.keys() == want.keys()
 
 
+def test_texts_with_one_frequent_trigram_meet_in_many_tasks(spark, monkeypatch):
+    from quotematch.operators import similarity
+
+    monkeypatch.setattr(similarity, "GRAM_ROWS", 7)
+    texts = spark.range(60).select(F.format_string("ZZ %d", "id").alias("text"))
+    pairs = trigram_pairs(texts, texts, 0.3)
+    assert pairs.count() == 60 * 60  # all share the three trigrams of ZZ, of at most nine in all
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_threshold_matches_contain_top_k(spark, sf001):
     top = {(r.request_id, r.product_id) for r in PM.match_suppliers(spark, sf001).collect()}
     every = {(r.request_id, r.product_id) for r in PM.threshold_matches(spark, sf001).collect()}
