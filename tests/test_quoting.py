@@ -43,6 +43,8 @@ def test_supplier_rounds_equal_a_plain_greedy_choice(spark):
     found = [(r.message_id, r.item_no, r["round"], r.supplier_id, r.product_id) for r in rows.collect()]
     assert len(found) == len(want) and set(found) == want
     assert Q.supplier_rounds(rows.drop("round").where("false")).count() == 0
+    # Messages pass through Python in batches: one call for each would take longer than the choice.
+    assert "InPandas" not in rows._jdf.queryExecution().toString()
 
 
 def test_quotes_and_inquiries_cover_the_matched_items(spark, sf001):
@@ -55,6 +57,11 @@ def test_quotes_and_inquiries_cover_the_matched_items(spark, sf001):
     assert len(planned) == len(set(planned)) and set(planned) == set(matched.select("message_id", "item_no").collect())
 
 
+def test_rematching_decodes_mail_once(spark, sf001):
+    # Items are stored before matching reads them again and again.
+    assert "MapInArrow" not in PR.rematch_bids(spark, sf001)._jdf.queryExecution().toString()
+
+
 def test_categories_are_inferred_from_other_names(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(2, 16))
