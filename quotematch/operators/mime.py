@@ -159,13 +159,19 @@ def _decode_batches(batches):
         )
 
 
+# Decoding takes long for its bytes, so Spark's own choice of tasks, by size, would be too few.
+TASKS_PER_CORE = 8
+
+
 def decode(messages: DataFrame, batch_rows: int = 256) -> DataFrame:
     """Decode ``messages``: every column but ``content`` passes through, plus ``decoded``.
 
+    Messages are dealt evenly, by ``source``, to ``TASKS_PER_CORE`` tasks for each core.
     Runs in Arrow batches of at most ``batch_rows`` messages so that large
     messages do not build huge batches.
     """
     spark = messages.sparkSession
+    messages = messages.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "source")
     # Messages can be large: cap the Arrow batch, never raise a smaller setting.
     current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if current <= 0 or current > batch_rows:

@@ -2,6 +2,7 @@ from email.message import EmailMessage
 from hashlib import md5
 
 
+from quotematch.operators import mime
 from quotematch.operators import mail as ML
 from quotematch.operators.html_text import markup_to_text
 from quotematch.plans import mail as PM
@@ -147,3 +148,9 @@ def test_markup_to_text_agrees_with_regex_form_on_pages(spark, sf001):
     got = {r.page_id: r.text for r in pages.select("page_id", html_to_text("html").alias("text")).collect()}
     for r in pages.collect():
         assert got[r.page_id] == regex_form(r.html), r.page_id
+
+
+def test_few_bytes_of_mail_are_decoded_in_many_tasks(spark):
+    mail = spark.createDataFrame([(f"{i}.eml", b"Subject: made up") for i in range(500)], "source string, content binary").coalesce(1)
+    counts = mime.decode(mail).groupBy(F.spark_partition_id()).count().collect()
+    assert len(counts) > 4 and sum(r["count"] for r in counts) == 500
