@@ -114,6 +114,16 @@ def test_texts_with_one_frequent_trigram_meet_in_many_tasks(spark, monkeypatch):
     assert pairs.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_pairs_of_one_block_are_scored_in_many_tasks(spark):
+    items = spark.range(40).select(F.format_string("Fan %d", "id").alias("name"), F.lit("F-1").alias("part_number"), F.lit("").alias("delivery_region"))
+    vectors = items.select(F.col("name").alias("text"), F.array(F.lit(1.0), F.lit(0.5)).alias("embedding"))
+    products = spark.range(30).select("id", F.lit("F-1").alias("part_number"), F.lit(1).alias("supplier_id"), F.lit("US").alias("origin"),
+                                      F.lit(5.0).alias("price"), F.array(F.lit(1.0), F.col("id") / 30).alias("embedding"))
+    scored = M.scored_pairs(items, products, spark.createDataFrame([(1,)], "id int"), vectors)
+    tasks = scored.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 40 * 30
+
+
 def test_threshold_matches_contain_top_k(spark, sf001):
     top = {(r.request_id, r.product_id) for r in PM.match_suppliers(spark, sf001).collect()}
     every = {(r.request_id, r.product_id) for r in PM.threshold_matches(spark, sf001).collect()}
