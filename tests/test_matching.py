@@ -190,3 +190,15 @@ def test_vectors_of_another_length_match_only_their_own_kind(spark):
     best = best_pair_scores(vectors.selectExpr("key", "vec", grams, "string(null) AS region"),
                             others.selectExpr("vec", grams, "'US' AS origin"), 0.7, 0.3, 3, 2).collect()
     assert sorted((r.key, r.cosine) for r in best) == [(1, 1.0), (2, 1.0)]
+
+
+def test_equal_products_are_scored_once(spark):
+    products, suppliers, vectors = _catalog(spark)
+    copies = products.crossJoin(spark.range(50).withColumnRenamed("id", "copy")).withColumn("id", F.col("id") + 100 * F.col("copy")).drop("copy")
+    items = spark.createDataFrame([("switch", "AB-100-X", None)], "name string, part_number string, delivery_region string")
+    found = M.passing(M.scored_pairs(items, copies, suppliers, vectors))
+    assert found.count() == 50 * M.passing(M.scored_pairs(items, products, suppliers, vectors)).count() == 200
+    # Trigrams are compared in one place, before the scores meet the products.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_intersect") == 1
+    assert plan.index("Join") < plan.index("array_intersect")
