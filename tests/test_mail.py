@@ -156,3 +156,15 @@ def test_few_bytes_of_mail_are_decoded_in_many_tasks(spark):
     mail = spark.createDataFrame([(f"{i}.eml", b"Subject: made up") for i in range(500)], "source string, content binary").coalesce(1)
     counts = mime.decode(mail).groupBy(F.spark_partition_id()).count().collect()
     assert len(counts) > 4 and sum(r["count"] for r in counts) == 500
+
+
+def test_mail_for_the_model_is_not_decoded_for_structured_bids(spark, tmp_path):
+    import datetime as dt
+
+    root = str(tmp_path)
+    _raw(spark, [("s1", "sewp", dt.datetime(2026, 1, 1), _message("<a@x.example>")),
+                 ("s2", "other", dt.datetime(2026, 1, 2), _message("<b@x.example>"))]).write.parquet(root + "/mail_raw.parquet")
+    spark.createDataFrame([("sewp", "SEWP"), ("other", None)], "mailbox string, source_type string").write.parquet(
+        root + "/mailboxes.parquet")
+    assert [r.message_id for r in PM.structured_view(spark, root).collect()] == ["<a@x.example>"]
+    assert [r.message_id for r in PM.extract_sewp_bids(spark, root).collect()] == ["<a@x.example>"]
