@@ -51,18 +51,24 @@ DECODED_TYPE = T.StructType(
 )
 
 
-def _header(msg: Message, name: str) -> str:
-    """First ``name`` header as written, but unfolded, stripped and with encoded words decoded.
+def _header(raw: str) -> str:
+    """A header as written, but unfolded, stripped and with encoded words decoded.
 
     Every header is read as free text: reading dates and addresses by their own rules
-    would rewrite them.
+    would rewrite them.  ASCII text without encoded words has nothing to decode.
     """
-    wanted = name.lower()
+    if raw.isascii() and "=?" not in raw:
+        return raw.replace("\r", "").replace("\n", "").strip()
+    value = policy.default.header_fetch_parse("Subject", raw)
+    return str(value).replace("\r\n", "").replace("\n", "").strip()
+
+
+def _headers(msg: Message) -> dict[str, str]:
+    """The first of each reported header; '' when absent."""
+    first = {}
     for key, raw in msg.raw_items():
-        if key.lower() == wanted:
-            value = policy.default.header_fetch_parse("Subject", raw)
-            return str(value).replace("\r\n", "").replace("\n", "").strip()
-    return ""
+        first.setdefault(key.lower(), raw)
+    return {name: _header(first.get(header.lower(), "")) for name, header in HEADER_FIELDS}
 
 
 def _text_of(part: Message) -> str:
@@ -99,7 +105,7 @@ def decode_message(content: bytes) -> dict:
     """
     try:
         msg = message_from_bytes(content)
-        headers = {name: _header(msg, header) for name, header in HEADER_FIELDS}
+        headers = _headers(msg)
         parts = []
         for part_no, part in enumerate(msg.walk()):
             content_type = part.get_content_type()

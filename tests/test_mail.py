@@ -168,3 +168,10 @@ def test_mail_for_the_model_is_not_decoded_for_structured_bids(spark, tmp_path):
         root + "/mailboxes.parquet")
     assert [r.message_id for r in PM.structured_view(spark, root).collect()] == ["<a@x.example>"]
     assert [r.message_id for r in PM.extract_sewp_bids(spark, root).collect()] == ["<a@x.example>"]
+
+
+def test_plain_headers_need_no_decoding(monkeypatch):
+    monkeypatch.setattr(mime.policy, "default", None)  # decodes encoded words
+    decoded = mime.decode_message(b"Subject: RFQ\r\n  7:  fans \r\nSubject: second\r\nFrom: a@x.example\r\n\r\nHello")
+    assert (decoded["error"], decoded["subject"], decoded["email_from"], decoded["email_to"]) == (
+        None, "RFQ  7:  fans", "a@x.example", "")
