@@ -102,3 +102,16 @@ def test_many_small_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
     assert int(spark.conf.get(LISTING_CONF)) <= 8 * cores
     assert files.rdd.getNumPartitions() <= eml_files.TASKS_PER_CORE * cores
     assert files.count() == 6000
+
+
+def test_a_folder_tree_is_listed_in_tasks(spark, tmp_path):
+    for day in range(12):  # fewer folders than Spark lists in tasks by itself
+        (tmp_path / "box" / str(day)).mkdir(parents=True)
+        (tmp_path / "box" / str(day) / "a.eml").write_bytes(b"made up for this test")
+    spark.sparkContext.setJobGroup("listing", "list a folder tree")
+    try:
+        files = eml_files.scan_eml(spark, str(tmp_path))
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert files.count() == 12
