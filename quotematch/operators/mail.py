@@ -36,9 +36,7 @@ def _header_block(content: Column) -> Column:
 def header_message_id(content: Column) -> Column:
     """First Message-ID header value, stripped; NULL when absent or empty."""
     value = F.regexp_extract(_header_block(content), r"(?im)^message-id[ \t]*:([^\r\n]*)", 1)
-    present = _header_block(content).rlike(r"(?im)^message-id[ \t]*:")
-    value = py_strip(value)
-    return F.when(present & (value != ""), value)
+    return F.nullif(py_strip(value), F.lit(""))
 
 
 def with_keys(raw: DataFrame) -> DataFrame:
@@ -93,14 +91,13 @@ def unlogged_messages(raw: DataFrame, logged: DataFrame) -> DataFrame:
     give their content, so known mail is never shuffled whole.
     """
     new = first_arrivals(raw).join(logged.select("message_id"), "message_id", "left_anti")
-    content = F.col("files.content")
+    # The key is a column of the files, not part of the join's condition, which would read the header again and again.
+    files = with_keys(raw.select("source", "mailbox", "arrival_ts", "content")).alias("files")
     same_file = F.lit(True)
-    for name in ("source", "mailbox", "arrival_ts"):
+    for name in ("source", "mailbox", "arrival_ts", "message_id"):
         same_file &= F.col(f"files.{name}").eqNullSafe(F.col(f"new.{name}"))
-    files = raw.select("source", "mailbox", "arrival_ts", "content").alias("files")
-    found = files.join(new.alias("new"), same_file).where(
-        F.coalesce(header_message_id(content), F.md5(content)).eqNullSafe(F.col("new.message_id")))
-    return found.select("new.message_id", "new.source", "new.mailbox", "new.arrival_ts", content).dropDuplicates(["message_id"])
+    found = files.join(new.alias("new"), same_file)
+    return found.select("new.message_id", "new.source", "new.mailbox", "new.arrival_ts", "files.content").dropDuplicates(["message_id"])
 
 
 def arrivals_of(raw: DataFrame, keys: DataFrame) -> DataFrame:

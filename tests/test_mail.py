@@ -175,3 +175,14 @@ def test_plain_headers_need_no_decoding(monkeypatch):
     decoded = mime.decode_message(b"Subject: RFQ\r\n  7:  fans \r\nSubject: second\r\nFrom: a@x.example\r\n\r\nHello")
     assert (decoded["error"], decoded["subject"], decoded["email_from"], decoded["email_to"]) == (
         None, "RFQ  7:  fans", "a@x.example", "")
+
+
+def test_new_mail_meets_its_files_without_reading_headers_in_the_join(spark):
+    import datetime as dt
+
+    raw = _raw(spark, [("s1", "m", dt.datetime(2026, 1, 1), _message("<a@x.example>")),
+                       ("s2", "m", dt.datetime(2026, 1, 2), _message("<b@x.example>"))])
+    new = ML.unlogged_messages(raw, spark.createDataFrame([("<b@x.example>",)], "message_id string"))
+    assert [r.message_id for r in new.collect()] == ["<a@x.example>"]
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "regexp" in line]
