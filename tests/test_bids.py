@@ -166,3 +166,13 @@ def test_client_rounds(spark):
     assert out["ok"].attempts == 1 and out["ok"].items[0].name == "Fan"
     assert out["flaky"].attempts == 2 and out["flaky"].error is None
     assert out["down"].error == "no reply" and out["down"].items == []
+
+
+def test_replies_are_checked_once(spark):
+    # Made-up replies: one valid, one that never is.
+    good = json.dumps({"due_date": None, "items": []})
+    replies = spark.createDataFrame([("a", 1, good), ("b", 1, "?"), ("b", 2, "?")], "message_id string, attempt int, reply string")
+    bids = MB.extract_bids(replies.select("message_id").distinct(), MB.table_replies(replies))
+    assert sorted((r.message_id, r.error) for r in bids.collect()) == [("a", None), ("b", MB.NOT_JSON)]
+    assert "json" not in bids._jdf.queryExecution().optimizedPlan().toString().replace(MB.NOT_JSON, "")
+    assert MB.validate_replies(replies).rdd.getNumPartitions() == MB.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
